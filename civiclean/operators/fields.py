@@ -17,6 +17,17 @@ from civiclean.functions.text import fields_without_trailing_empty, plain_split,
 PLACEHOLDER_INDEX = "0"
 
 
+def evaluated_once(expr: Column, name: str) -> Column:
+    """``expr`` as a column that later filters cannot inline.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expression, so a filter on a split field would split the line again for
+    every predicate. A one-element ``explode`` is a generator, which filters
+    are not pushed through: the split runs once per row.
+    """
+    return F.explode(F.array(expr)).alias(name)
+
+
 def indexed_text(line_col: str = "line", index_col: str | None = "INDEX") -> Column:
     prefix = F.col(index_col).cast("string") if index_col else F.lit(PLACEHOLDER_INDEX)
     return F.concat(prefix, F.lit(","), F.col(line_col))
@@ -31,7 +42,7 @@ def with_fields(df: DataFrame, quoted: bool, line_col: str = "line", index_col:
     """Add ``fields`` (kept trailing empties), ``n_fields`` and ``n_trimmed``."""
     text = indexed_text(line_col, index_col)
     out = (df.withColumn("_text", text)
-           .withColumn("fields", split_fields(F.col("_text"), quoted))
+           .select("*", evaluated_once(split_fields(F.col("_text"), quoted), "fields"))
            .withColumn("n_fields", F.size("fields"))
            .withColumn("n_trimmed", fields_without_trailing_empty(F.col("_text"), F.col("n_fields")).cast("int"))
            .drop("_text"))
@@ -40,5 +51,5 @@ def with_fields(df: DataFrame, quoted: bool, line_col: str = "line", index_col:
 
 def with_raw_fields(df: DataFrame, quoted: bool, line_col: str = "line") -> DataFrame:
     """Fields of the line itself, numbered from 0 with no row number before them."""
-    return (df.withColumn("fields", split_fields(F.col(line_col), quoted))
+    return (df.select("*", evaluated_once(split_fields(F.col(line_col), quoted), "fields"))
             .withColumn("n_fields", F.size("fields")))
