@@ -54,7 +54,7 @@ def mdy_text(d: Column | str) -> Column:
 def snapshot_date(path: Column | str) -> Column:
     """The yyyy-MM-dd date after ``snapshot=`` in a landing path, or NULL."""
     text = F.regexp_extract(col_of(path), SNAPSHOT_PATTERN, 1)
-    return F.when(text != "", F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text != "", F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def month_start(d: Column | str) -> Column:

@@ -20,19 +20,19 @@ def column_name(pos: Column) -> Column:
     return F.concat(F.lit("Column"), pos.cast("string"))
 
 
-def null_counts(df: DataFrame, width: int, fields_col: str = "fields") -> DataFrame:
+def null_counts(df: DataFrame, width: int, fields_col: str = "fields", by: tuple[str, ...] = ()) -> DataFrame:
     """Missing values per position; short rows count as missing up to ``width``.
 
     Positions past ``width`` count when present and missing. Positions with
-    no missing value are omitted.
+    no missing value are omitted. ``by`` adds grouping columns.
     """
     arr = F.col(fields_col)
     size = F.size(arr)
     positions = F.sequence(F.lit(0), F.greatest(size, F.lit(width)) - 1)
     missing = F.filter(positions, lambda i: (i >= size) | is_missing(F.get(arr, i)))
-    return (df.select(F.explode(missing).alias("pos"))
-            .groupBy("pos").agg(F.count(F.lit(1)).alias("n_missing"))
-            .select(column_name(F.col("pos")).alias("column_name"), "n_missing"))
+    return (df.select(*by, F.explode(missing).alias("pos"))
+            .groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("n_missing"))
+            .select(*by, column_name(F.col("pos")).alias("column_name"), "n_missing"))
 
 
 def date_range(df: DataFrame, date_text: Column) -> DataFrame:
@@ -42,7 +42,7 @@ def date_range(df: DataFrame, date_text: Column) -> DataFrame:
 
 
 def missing_coordinates(df: DataFrame, lat_pos: int, lon_pos: int, max_fields: int,
-                        tokens: tuple[str, ...], index_col: str = "INDEX") -> DataFrame:
+                        tokens: tuple[str, ...], keep: tuple[str, ...] = ("INDEX",)) -> DataFrame:
     """Row numbers of lines that end too soon or lack a coordinate.
 
     ``max_fields`` is compared with the field count after trailing empty
@@ -51,7 +51,7 @@ def missing_coordinates(df: DataFrame, lat_pos: int, lon_pos: int, max_fields: i
     lat = field(F.col("fields"), lat_pos)
     lon = field(F.col("fields"), lon_pos)
     test = (F.col("n_trimmed") <= max_fields) | is_missing(lat, tokens) | is_missing(lon, tokens)
-    return df.where(test).select(index_col)
+    return df.where(test).select(*keep)
 
 
 def distinct_values(df: DataFrame, pos: int, min_fields: int) -> DataFrame:
