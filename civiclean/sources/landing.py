@@ -26,7 +26,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(root, name))
+    return spread(spark.read.parquet(table_path(root, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the cluster has cores.
+
+    Parquet is split by row group, so a small export written as one row
+    group is scanned by one task, and every text expression after it would
+    run on one core. Such inputs are dealt round-robin over the cores; a
+    large input already yields enough tasks and is left alone, with no
+    extra shuffle. Filters and column pruning still reach the scan.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def housing_lines(spark: SparkSession, root: str) -> DataFrame:
