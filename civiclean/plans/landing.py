@@ -19,6 +19,7 @@ from civiclean.operators.fields import with_fields
 from civiclean.plans import housing as H
 from civiclean.plans.presets import HOUSING, SHOOTING
 from civiclean.sources.landing import both_line_tables, export_files, housing_lines, shooting_lines
+from civiclean.sources.records import read_records
 
 HEADER_WORDS = {"housing": "violationid", "shooting": "incident_key"}
 LATE_AFTER_DAYS = 7
@@ -157,7 +158,7 @@ def schema_drift_by_file(spark: SparkSession, root: str) -> DataFrame:
     rows = lines.select(
         "dataset", "file_name",
         ((F.col("line_no") == 1) & (text == header)).alias("_header_ok"),
-        (csvline.header_word(text) == _header_word_for(F.col("dataset"))).alias("_is_header"),
+        csvline.header_word(text).isin(*HEADER_WORDS.values()).alias("_is_header"),
         F.col("line").endswith("\r").alias("_cr"),
         counted.alias("_n"))
     return (rows.groupBy("file_name", "dataset").agg(
@@ -203,3 +204,23 @@ def null_counts_by_file(spark: SparkSession, root: str) -> DataFrame:
     """Missing values per housing file and position, as in the housing null counts."""
     fields = with_fields(H.repaired(housing_lines(spark, root)), quoted=False, index_col=None)
     return prof.null_counts(fields, HOUSING.width, by=("file_name",))
+
+
+def housing_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Good and quarantined housing CSV records."""
+    return read_records(housing_lines(spark, root), HOUSING.header_fields, HEADER_WORDS["housing"])
+
+
+def shooting_records(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Good and quarantined shooting CSV records."""
+    return read_records(shooting_lines(spark, root), SHOOTING.header_fields, HEADER_WORDS["shooting"])
+
+
+def read_housing_records(spark: SparkSession, root: str) -> DataFrame:
+    """The raw housing export as 41-column records, broken records rejoined, bad ones left out."""
+    return housing_records(spark, root)[0]
+
+
+def read_shooting_records(spark: SparkSession, root: str) -> DataFrame:
+    """The raw shooting export as 21-column records, broken records rejoined, bad ones left out."""
+    return shooting_records(spark, root)[0]
