@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclean.functions.codes import severity
+from civiclean.functions.codes import (HOUSING_CLASS, HOUSING_CLASS_DEFAULT, SEVERITY, STATUS_FLAG,
+                                       STATUS_FLAG_DEFAULT, severity)
 from civiclean.functions.text import field
 from civiclean.operators import profile as prof
 from civiclean.operators.clean import clean_rows, duplicate_groups
@@ -169,3 +170,113 @@ def housing_width_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Indexed lines per field count."""
     fields = fields_unindexed(housing_lines(spark, root))
     return fields.groupBy("n_fields").agg(F.count(F.lit(1)).alias("n_lines"))
+
+
+# ---- SQL restatements (DuckDB dialect) of some jobs, used to test them ------
+
+# Non-header housing lines with their quote part count.
+_QUOTE_PARTS_CTE = r"""
+with tagged as (
+  select line_id, file_name, line_no, line,
+         length(regexp_replace(line, '"+\z', '')) - length(replace(regexp_replace(line, '"+\z', ''), '"', '')) + 1 as parts,
+         regexp_replace(line, '"+\z', '') as core
+  from housing_lines
+  where split_part(split_part(line, '"', 1), ',', 1) <> 'ViolationID'
+)"""
+
+QUOTE_HISTOGRAM_SQL = _QUOTE_PARTS_CTE + """
+select cast(parts as integer) as parts, count(*) as n_lines from tagged group by parts"""
+
+QUOTED_LINES_SQL = _QUOTE_PARTS_CTE + """
+select line_id, line from tagged where parts = 3"""
+
+REPAIR_REJECTS_SQL = _QUOTE_PARTS_CTE + """
+select line_id, file_name, line_no, cast(parts as integer) as parts, line from tagged where parts not in (1, 3)"""
+
+_REPAIRED_SELECT = """
+select line_id,
+       lower(case when parts = 1 then line
+                  else split_part(core, '"', 1) || replace(split_part(core, '"', 2), ',', '') || split_part(core, '"', 3)
+             end) as line
+from tagged where parts in (1, 3)"""
+
+REPAIRED_LINES_SQL = _QUOTE_PARTS_CTE + _REPAIRED_SELECT
+
+INDEXED_LINES_SQL = "select row_number() over (order by line_id) as INDEX, line from (" + REPAIRED_LINES_SQL + ")"
+
+WIDTH_HISTOGRAM_SQL = ("select cast(len(string_split(line, ',')) + 1 as integer) as n_fields, count(*) as n_lines from ("
+                       + REPAIRED_LINES_SQL + ") group by 1")
+
+# Fields of the indexed repaired lines (placeholder row number), 1-based list.
+_FIELDS_CTE = ", fields as (select string_split('0,' || line, ',') as a from (" + _REPAIRED_SELECT + "))"
+
+
+def _missing_sql(v: str) -> str:
+    return rf"({v} is null or regexp_matches({v}, '\A[\x00-\x20]*\z') or {v} = '(null)')"
+
+
+def _trim_sql(v: str) -> str:
+    return r"regexp_replace(" + v + r", '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g')"
+
+
+NULL_COUNTS_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + """
+, cells as (select a, unnest(range(0, greatest(len(a), 42))) as i from fields)
+select 'Column' || i as column_name, count(*) as n_missing from cells
+where i >= len(a) or """ + _missing_sql("a[i + 1]") + """
+group by i"""
+
+DATE_RANGE_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + r"""
+, trimmed as (select a, len(a) - length(regexp_extract(array_to_string(a, ','), ',*\z')) as n from fields)
+, parts as (
+  select try_cast(regexp_extract(a[18], '\A[ \t]*(\d{1,4})/(\d{1,4})/(\d{1,4})(\D|\z)', 1) as integer) as m,
+         try_cast(regexp_extract(a[18], '\A[ \t]*(\d{1,4})/(\d{1,4})/(\d{1,4})(\D|\z)', 2) as integer) as d,
+         try_cast(regexp_extract(a[18], '\A[ \t]*(\d{1,4})/(\d{1,4})/(\d{1,4})(\D|\z)', 3) as integer) as y
+  from trimmed where n >= 18)
+, dates as (
+  select make_date(cast((y * 12 + m - 1) // 12 as bigint), cast((y * 12 + m - 1) % 12 + 1 as bigint), 1) + (d - 1) as dt
+  from parts where y > 0)
+select min(dt) as FirstDate, max(dt) as LastDate from dates"""
+
+def _severity_sql(v: str) -> str:
+    key = f"lower({_trim_sql(v)})"
+    arms = " ".join(f"when '{label}' then {code}" for label, code in SEVERITY.items())
+    return f"coalesce(case {key} {arms} end, -1)"
+
+
+def _code_sql(v: str, table: dict[str, int], default: int, trim: bool = True) -> str:
+    key = f"lower({_trim_sql(v)})" if trim else f"lower({v})"
+    arms = " ".join(f"when '{k}' then {c}" for k, c in table.items())
+    return f"coalesce(case {key} {arms} end, {default})"
+
+
+STATUS_SEVERITY_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + """
+select a[30] as status_text, cast(""" + _severity_sql("a[30]") + """ as integer) as severity, count(*) as n_lines
+from fields where len(a) >= 42 group by a[30]"""
+
+
+def _text_sql(v: str) -> str:
+    return f"case when {_missing_sql(v)} then '(null)' else regexp_replace({v}, '\\A\"|\"\\z|,', '', 'g') end"
+
+
+CLEAN_HOUSING_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + """
+, encoded as (
+  select distinct
+    """ + _text_sql("a[6]") + """ as Borough,
+    """ + _text_sql("a[10]") + """ as StreetName,
+    """ + _text_sql("a[12]") + """ as Postcode,
+    cast(""" + _code_sql("a[17]", HOUSING_CLASS, HOUSING_CLASS_DEFAULT) + """ as integer) as Class,
+    """ + _text_sql("a[18]") + """ as InspectionDate,
+    cast(""" + _severity_sql("a[30]") + """ as integer) as CurrentStatus,
+    cast(""" + _code_sql("a[33]", STATUS_FLAG, STATUS_FLAG_DEFAULT) + """ as integer) as ViolationStatus,
+    cast(""" + _code_sql("a[34]", STATUS_FLAG, STATUS_FLAG_DEFAULT) + """ as integer) as RentImpairing,
+    """ + _text_sql("a[35]") + """ as Latitude,
+    """ + _text_sql("a[36]") + """ as Longitude
+  from fields where len(a) >= 42)
+, lowered as (
+  select lower(Borough) as Borough, lower(StreetName) as StreetName, lower(Postcode) as Postcode, Class,
+         lower(InspectionDate) as InspectionDate, CurrentStatus, ViolationStatus, RentImpairing,
+         lower(Latitude) as Latitude, lower(Longitude) as Longitude
+  from encoded)
+select *, 'POINT (' || Latitude || ' ' || Longitude || ')' as POINT from lowered
+where Latitude <> '(null)' and not regexp_matches(Latitude, '\\A[\\x00-\\x20]*\\z')
+  and Longitude <> '(null)' and not regexp_matches(Longitude, '\\A[\\x00-\\x20]*\\z')"""

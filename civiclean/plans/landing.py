@@ -224,3 +224,41 @@ def read_housing_records(spark: SparkSession, root: str) -> DataFrame:
 def read_shooting_records(spark: SparkSession, root: str) -> DataFrame:
     """The raw shooting export as 21-column records, broken records rejoined, bad ones left out."""
     return shooting_records(spark, root)[0]
+
+
+# ---- SQL restatements (DuckDB dialect) of some jobs, used to test them ------
+
+LATE_FILES_SQL = r"""
+with files as (
+  select file_name, 'housing' as dataset, min(arrived_at) as arrived_at from housing_lines group by file_name
+  union all
+  select file_name, 'shooting', min(arrived_at) from shooting_lines group by file_name
+), dated as (
+  select *, try_cast(regexp_extract(file_name, 'snapshot=(\d{4}-\d{2}-\d{2})', 1) as date) as snapshot_date from files
+)
+select file_name, dataset, snapshot_date, arrived_at,
+       cast(floor((epoch(arrived_at) - epoch(cast(snapshot_date as timestamp))) / 86400) as integer) as days_late
+from dated
+where snapshot_date is not null
+  and floor((epoch(arrived_at) - epoch(cast(snapshot_date as timestamp))) / 86400) > 7"""
+
+MANIFEST_RECONCILIATION_SQL = """
+with landed as (
+  select file_name, count(*) as n_lines from (
+    select file_name from housing_lines union all select file_name from shooting_lines) group by file_name
+), superseded as (
+  select distinct e.replaces as file_name from export_files e join landed l on l.file_name = e.file_name
+  where e.replaces is not null
+)
+select coalesce(l.file_name, e.file_name) as file_name,
+       l.file_name is not null as landed,
+       e.file_name is not null as listed,
+       coalesce(l.n_lines, 0) as n_lines,
+       case when e.file_name is not null and l.file_name is null then 'missing'
+            when l.file_name is not null and e.file_name is null then 'unlisted'
+            when e.status = 'withdrawn' then 'withdrawn'
+            when s.file_name is not null then 'superseded'
+            else 'ok' end as verdict
+from landed l
+full outer join export_files e on e.file_name = l.file_name
+left join superseded s on s.file_name = coalesce(l.file_name, e.file_name)"""

@@ -148,3 +148,11 @@ def shooting_unparsable_dates(spark: SparkSession, root: str) -> DataFrame:
     fields = with_fields(index_shooting_lines(spark, root), quoted=True)
     date = field(F.col("fields"), P.date_pos)
     return dated_rows(fields).where(lenient_date(date).isNull()).select("INDEX", date.alias("date_text"))
+
+
+# ---- SQL restatements (DuckDB dialect) of some jobs, used to test them ------
+
+INDEXED_LINES_SQL = """
+select row_number() over (order by line_id) as INDEX, line
+from shooting_lines
+where split_part(line, ',', 1) <> 'INCIDENT_KEY'"""
