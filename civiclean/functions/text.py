@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Characters that Java's String.trim removes: every code point up to U+0020.
 CONTROL_OR_SPACE = "".join(chr(c) for c in range(0x21))
 
-# A value that is empty or holds only characters up to U+0020.
-BLANK_PATTERN = r"\A[\x00-\x20]*\z"
-
 # The token the exports use for an explicit missing value.
 NULL_TOKEN = "(null)"
 
@@ -29,9 +26,20 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluated_once(expr: Column, name: str) -> Column:
+    """``expr`` as a column that later filters cannot inline.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expression, so a filter on, say, a split field would split the line
+    again for every predicate. A one-element ``explode`` is a generator,
+    which filters are not pushed through: the expression runs once per row.
+    """
+    return F.explode(F.array(expr)).alias(name)
+
+
 def is_blank(c: Column | str) -> Column:
     """True for empty text or text made only of characters up to U+0020."""
-    return col_of(c).rlike(BLANK_PATTERN)
+    return F.length(java_trim(c)) == 0
 
 
 def is_missing(c: Column | str, tokens: tuple[str, ...] = (NULL_TOKEN,)) -> Column:
@@ -50,7 +58,8 @@ def java_trim(c: Column | str) -> Column:
 
 def strip_one_cr(c: Column | str) -> Column:
     """Remove one trailing carriage return."""
-    return F.regexp_replace(col_of(c), r"\r\z", "")
+    c = col_of(c)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def count_char(c: Column | str, ch: str) -> Column:
@@ -90,7 +99,8 @@ def quoted_split(c: Column | str) -> Column:
 
 def trailing_comma_run(c: Column | str) -> Column:
     """Length of the run of commas that ends the text."""
-    return F.length(F.regexp_extract(col_of(c), r",*\z", 0))
+    c = col_of(c)
+    return F.length(c) - F.length(F.rtrim(c, F.lit(",")))
 
 
 def fields_without_trailing_empty(c: Column | str, n_fields: Column) -> Column:
@@ -101,7 +111,8 @@ def fields_without_trailing_empty(c: Column | str, n_fields: Column) -> Column:
     made only of commas has no non-empty field at all.
     """
     c = col_of(c)
-    return F.when(c.rlike(r"\A,*\z"), F.lit(0)).otherwise(n_fields - trailing_comma_run(c))
+    run = trailing_comma_run(c)
+    return F.when(run == F.length(c), F.lit(0)).otherwise(n_fields - run)
 
 
 def field(arr: Column, pos: int | Column) -> Column:

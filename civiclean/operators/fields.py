@@ -11,23 +11,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclean.functions.text import fields_without_trailing_empty, plain_split, quoted_split
+from civiclean.functions.text import evaluated_once, fields_without_trailing_empty, plain_split, quoted_split
 
 # Stands in for the row number when a job never reads position 0.
 PLACEHOLDER_INDEX = "0"
 
 
-def evaluated_once(expr: Column, name: str) -> Column:
-    """``expr`` as a column that later filters cannot inline.
-
-    Catalyst pushes filters below projections by substituting the projected
-    expression, so a filter on a split field would split the line again for
-    every predicate. A one-element ``explode`` is a generator, which filters
-    are not pushed through: the split runs once per row.
-    """
-    return F.explode(F.array(expr)).alias(name)
-
-
 def indexed_text(line_col: str = "line", index_col: str | None = "INDEX") -> Column:
     prefix = F.col(index_col).cast("string") if index_col else F.lit(PLACEHOLDER_INDEX)
     return F.concat(prefix, F.lit(","), F.col(line_col))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from civiclean.functions.text import before_first, col_of, count_char
+from civiclean.functions.text import before_first, col_of, count_char, evaluated_once
 
 HOUSING_HEADER_TOKEN = "ViolationID"
 SHOOTING_HEADER_TOKEN = "INCIDENT_KEY"
@@ -29,16 +29,19 @@ def is_shooting_header(line: Column | str) -> Column:
 
 
 def without_trailing_quotes(line: Column | str) -> Column:
-    return F.regexp_replace(col_of(line), r'"+\z', "")
+    return F.rtrim(col_of(line), F.lit('"'))
 
 
 def quote_parts(line: Column | str) -> Column:
     """Pieces the line splits into at double quotes, after trailing quotes go.
 
     Splitting at every quote gives one piece more than there are quotes, so
-    the count needs no array.
+    the count is the quotes of the line, less its trailing ones, plus one:
+    character counts only, with no array and no regular expression.
     """
-    return (count_char(without_trailing_quotes(line), '"') + 1).cast("int")
+    line = col_of(line)
+    trailing = F.length(line) - F.length(without_trailing_quotes(line))
+    return (count_char(line, '"') - trailing + 1).cast("int")
 
 
 def repaired_text(line: Column | str, parts: Column) -> Column:
@@ -55,7 +58,7 @@ def repaired_text(line: Column | str, parts: Column) -> Column:
 def with_quote_parts(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Non-header lines tagged with ``parts``."""
     return (lines.where(~is_housing_header(line_col))
-            .withColumn("parts", quote_parts(line_col)))
+            .select("*", evaluated_once(quote_parts(line_col), "parts")))
 
 
 def repair_quotes(lines: DataFrame, line_col: str = "line") -> DataFrame:

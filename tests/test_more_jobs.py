@@ -227,9 +227,9 @@ def test_run_all_writes_every_output(spark, sf0001, tmp_path):
         job = H.write_cleaned_housing_csv if name == "housing_cleaned" else S.write_cleaned_shooting_csv
         want = [r.text for r in job(spark, sf0001).orderBy("line_no").collect()]
         assert text == "".join(t + "\n" for t in want)
-    with open(os.path.join(out, "shooting_dates", [p for p in os.listdir(os.path.join(out, "shooting_dates"))
-                                                      if p.startswith("part-")][0])) as fh:
-        assert fh.read().startswith("FirstDate\t")
+    dates = os.path.join(out, "shooting_profile", "report=dates")
+    text = "".join(open(os.path.join(dates, p)).read() for p in sorted(os.listdir(dates)) if p.startswith("part-"))
+    assert sorted(text.splitlines())[0].startswith("FirstDate\t")
     with pytest.raises(Exception):
         batch.run_all(spark, spark.read.parquet(os.path.join(sf0001, "housing_lines.parquet")),
                       spark.read.parquet(os.path.join(sf0001, "shooting_lines.parquet")), out)
