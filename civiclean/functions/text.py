@@ -126,12 +126,6 @@ def strip_quotes_commas(c: Column | str) -> Column:
     return F.regexp_replace(col_of(c), r'\A"|"\z|,', "")
 
 
-def missing_to_token(c: Column | str, token: str = NULL_TOKEN) -> Column:
-    """Replace a missing value by ``token``; keep any other value unchanged."""
-    c = col_of(c)
-    return F.when(is_missing(c), F.lit(token)).otherwise(c)
-
-
 def normal_text(c: Column | str) -> Column:
     """Lower case after trimming characters up to U+0020."""
     return F.lower(java_trim(c))
@@ -149,9 +143,3 @@ def encode(c: Column | str, mapping: dict[str, int], default: int) -> Column:
 def is_decimal_text(c: Column | str) -> Column:
     """True when the text reads as a plain decimal number."""
     return col_of(c).rlike(r"\A[+-]?(?:\d+\.?\d*|\.\d+)\z")
-
-
-def to_decimal(c: Column | str) -> Column:
-    """Parse trimmed text as a double, or NULL when it is not a decimal."""
-    t = java_trim(c)
-    return F.when(is_decimal_text(t), t.try_cast("double"))

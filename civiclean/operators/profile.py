@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclean.functions.dates import lenient_date
-from civiclean.functions.text import field, is_blank, is_missing, normal_text
+from civiclean.functions.text import field, is_missing, normal_text
 
 
 def column_name(pos: Column) -> Column:
@@ -126,7 +126,3 @@ def codebook(df: DataFrame, text: Column, encoder: Callable[[Column], Column], t
     return (df.select(text.alias(text_name))
             .groupBy(text_name).agg(F.count(F.lit(1)).alias("n_lines"))
             .select(text_name, encoder(F.col(text_name)).alias("code"), "n_lines"))
-
-
-def blank_or_token(c: Column, token: str) -> Column:
-    return (c == F.lit(token)) | is_blank(c)

@@ -16,11 +16,16 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "civiclean",
+def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "civiclean",
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings these jobs expect: UTC, AQE, no web UI."""
+    """A session with the settings these jobs expect: UTC, AQE, no web UI.
+
+    Without ``master`` the session takes the one its launcher (for example
+    ``spark-submit``) gives it.
+    """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
+        builder
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")

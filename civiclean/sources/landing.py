@@ -8,7 +8,7 @@ Parquet so column pruning and filter pushdown reach the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no int, line string, arrived_at timestamp"
@@ -56,14 +56,35 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, EXPORT_FILES)
 
 
-def text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a plain text file or folder as lines, one row per physical line.
+def text_line_table(spark: SparkSession, path: str, arrived_at: str | None = None) -> DataFrame:
+    """Read raw CSV files as a line table: ``line_id, file_name, line_no, line, arrived_at``.
 
-    Rows carry ``line`` and the source file; a quoted line break ends a
-    record, as it does in any line-oriented reader.
+    Lines end at ``\n`` only, so a trailing ``\r`` stays in the line. Line
+    numbers count within each file in file order: every file split is read
+    by one task in order, so rows are numbered within their split by
+    ``monotonically_increasing_id``, and each split's offset in its file is
+    the running total of the line counts of the splits before it (a table
+    of one row per split, joined back). The scanned lines are written to
+    the scratch folder first so both passes see the same numbering.
+    ``line_id`` numbers all lines in (file_name, line_no) order.
     """
-    return (spark.read.text(path)
-            .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name")))
+    from civiclean.operators.indexing import dense_index
+    from civiclean.session import materialize
+
+    scanned = (spark.read.option("lineSep", "\n").text(path)
+               .select(F.col("value").alias("line"), F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_start"),
+                       F.col("_metadata.file_modification_time").alias("_modified"),
+                       F.monotonically_increasing_id().alias("_seq")))
+    scanned = materialize(scanned, "text-lines")
+    splits = scanned.groupBy("file_name", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    numbered = (scanned.join(splits, ["file_name", "_start"])
+                .select("file_name", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"),
+                        "line", (F.lit(arrived_at).cast("timestamp") if arrived_at else F.col("_modified")).alias("arrived_at")))
+    keyed = numbered.withColumn("_key", F.struct("file_name", "line_no"))
+    return dense_index(keyed, "_key", index_col="line_id").select("line_id", "file_name", "line_no", "line", "arrived_at")
 
 
 def both_line_tables(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:

@@ -190,3 +190,28 @@ def test_header_only_inputs_give_empty_outputs(spark, tmp_tables):
     assert row.FirstDate is None and row.LastDate is None
     lines = H.write_cleaned_housing_csv(spark, tmp_tables).collect()
     assert [r.line_no for r in lines] == [1]
+
+
+def test_text_files_become_a_line_table(spark, tmp_path):
+    from civiclean.sources.landing import text_line_table
+
+    folder = tmp_path / "landing"
+    folder.mkdir()
+    # Made-up export files: CRLF endings, a blank line and a long file split into many blocks.
+    (folder / "a.csv").write_bytes(b"h1,h2\r\n1,a\r\n\r\n2,b\r\n")
+    long_lines = [f"{i},{'x' * (i % 50)}" for i in range(3000)]
+    (folder / "b.csv").write_bytes(("\n".join(long_lines) + "\n").encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        rows = text_line_table(spark, str(folder), arrived_at="2024-03-05 00:00:00").collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in rows:
+        by_file.setdefault(r.file_name.rsplit("/", 1)[-1], []).append((r.line_no, r.line, r.line_id))
+    a = sorted(by_file["a.csv"])
+    assert [(n, t) for n, t, _ in a] == [(1, "h1,h2\r"), (2, "1,a\r"), (3, "\r"), (4, "2,b\r")]
+    b = sorted(by_file["b.csv"])
+    assert [(n, t) for n, t, _ in b] == [(i + 1, t) for i, t in enumerate(long_lines)]
+    ids = [i for _, _, i in a + b]
+    assert sorted(ids) == list(range(1, len(ids) + 1))
