@@ -156,3 +156,52 @@ INDEXED_LINES_SQL = """
 select row_number() over (order by line_id) as INDEX, line
 from shooting_lines
 where split_part(line, ',', 1) <> 'INCIDENT_KEY'"""
+
+# Fields of the indexed non-header lines (placeholder row number) under the
+# quote-aware split: a leading quote is added to lines with an odd quote
+# count and removed again from the first field.
+_FIELDS_CTE = r"""
+with texts as (
+  select '0,' || line as t from shooting_lines where split_part(line, ',', 1) <> 'INCIDENT_KEY'
+), parity as (
+  select t, (length(t) - length(replace(t, '"', ''))) % 2 = 0 as even from texts
+), raw as (
+  select even, regexp_extract_all(case when even then t else '"' || t end || ',', '((?:[^,"]|"[^"]*")*),', 1) as r
+  from parity
+), fields as (
+  select case when even then r else list_concat([substr(r[1], 2)], r[2:]) end as a from raw
+)"""
+
+
+def _missing_sql(v: str) -> str:
+    return rf"({v} is null or regexp_matches({v}, '\A[\x00-\x20]*\z') or {v} = '(null)')"
+
+
+def _text_sql(v: str) -> str:
+    return f"case when {_missing_sql(v)} then '(null)' else regexp_replace({v}, '\\A\"|\"\\z|,', '', 'g') end"
+
+
+NULL_COUNTS_SQL = _FIELDS_CTE + """
+, cells as (select a, unnest(range(0, greatest(len(a), 22))) as i from fields)
+select 'Column' || i as column_name, count(*) as n_missing from cells
+where i >= len(a) or """ + _missing_sql("a[i + 1]") + """
+group by i"""
+
+CLEAN_SHOOTING_SQL = _FIELDS_CTE + """
+, encoded as (
+  select distinct
+    """ + _text_sql("a[3]") + """ as OCCUR_DATE,
+    """ + _text_sql("a[5]") + """ as BORO,
+    cast(coalesce(case lower(a[11]) when 'false' then 0 when 'true' then 1 end, 2) as integer) as STATISTICAL_MURDER_FLAG,
+    """ + _text_sql("a[18]") + """ as X_COORD_CD,
+    """ + _text_sql("a[19]") + """ as Y_COORD_CD,
+    """ + _text_sql("a[20]") + """ as Latitude,
+    """ + _text_sql("a[21]") + """ as Longitude,
+    """ + _text_sql("a[22]") + """ as Lon_Lat
+  from fields where len(a) >= 22)
+select lower(OCCUR_DATE) as OCCUR_DATE, lower(BORO) as BORO, STATISTICAL_MURDER_FLAG, lower(X_COORD_CD) as X_COORD_CD,
+       lower(Y_COORD_CD) as Y_COORD_CD, lower(Latitude) as Latitude, lower(Longitude) as Longitude,
+       lower(Lon_Lat) as Lon_Lat
+from encoded
+where lower(Longitude) <> '(null)' and not regexp_matches(Longitude, '\\A[\\x00-\\x20]*\\z')
+  and lower(Lon_Lat) <> '(null)' and not regexp_matches(Lon_Lat, '\\A[\\x00-\\x20]*\\z')"""
