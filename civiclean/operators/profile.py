@@ -20,19 +20,28 @@ def column_name(pos: Column) -> Column:
     return F.concat(F.lit("Column"), pos.cast("string"))
 
 
-def null_counts(df: DataFrame, width: int, fields_col: str = "fields", by: tuple[str, ...] = ()) -> DataFrame:
+def null_counts(df: DataFrame, width: int, fields_col: str = "fields", by: tuple[str, ...] = (),
+                include_zero: bool = False) -> DataFrame:
     """Missing values per position; short rows count as missing up to ``width``.
 
     Positions past ``width`` count when present and missing. Positions with
-    no missing value are omitted. ``by`` adds grouping columns.
+    no missing value are omitted unless ``include_zero``, which lists every
+    position below ``width`` (and any seen beyond it). ``by`` adds grouping
+    columns.
     """
     arr = F.col(fields_col)
     size = F.size(arr)
     positions = F.sequence(F.lit(0), F.greatest(size, F.lit(width)) - 1)
-    missing = F.filter(positions, lambda i: (i >= size) | is_missing(F.get(arr, i)))
-    return (df.select(*by, F.explode(missing).alias("pos"))
-            .groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("n_missing"))
-            .select(*by, column_name(F.col("pos")).alias("column_name"), "n_missing"))
+    if include_zero:
+        flags = F.transform(positions, lambda i: F.struct(
+            i.alias("pos"), ((i >= size) | is_missing(F.get(arr, i))).cast("long").alias("m")))
+        cells = df.select(*by, F.inline(flags))
+        counts = cells.groupBy(*by, "pos").agg(F.sum("m").alias("n_missing"))
+    else:
+        missing = F.filter(positions, lambda i: (i >= size) | is_missing(F.get(arr, i)))
+        counts = (df.select(*by, F.explode(missing).alias("pos"))
+                  .groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("n_missing")))
+    return counts.select(*by, column_name(F.col("pos")).alias("column_name"), "n_missing")
 
 
 def date_range(df: DataFrame, date_text: Column) -> DataFrame:

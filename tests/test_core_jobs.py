@@ -215,3 +215,15 @@ def test_text_files_become_a_line_table(spark, tmp_path):
     assert [(n, t) for n, t, _ in b] == [(i + 1, t) for i, t in enumerate(long_lines)]
     ids = [i for _, _, i in a + b]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_null_counts_can_list_every_position(spark):
+    from civiclean.operators.fields import with_fields
+    from civiclean.operators.profile import null_counts
+
+    # Made-up short rows: a full one, a short one, one with (null) and one with an extra field.
+    df = spark.createDataFrame([("a,b,c",), ("a",), ("(null),b, ",), ("a,b,c,",)], "line string")
+    fields = with_fields(df, quoted=False, index_col=None)
+    got = dict(null_counts(fields, 4, include_zero=True).collect())
+    assert got == {"Column0": 0, "Column1": 1, "Column2": 1, "Column3": 2, "Column4": 1}
+    assert dict(null_counts(fields, 4).collect()) == {k: v for k, v in got.items() if v}
