@@ -59,16 +59,15 @@ def export_files(spark: SparkSession, root: str) -> DataFrame:
 def text_line_table(spark: SparkSession, path: str, arrived_at: str | None = None) -> DataFrame:
     """Read raw CSV files as a line table: ``line_id, file_name, line_no, line, arrived_at``.
 
-    Lines end at ``\n`` only, so a trailing ``\r`` stays in the line. Line
-    numbers count within each file in file order: every file split is read
-    by one task in order, so rows are numbered within their split by
-    ``monotonically_increasing_id``, and each split's offset in its file is
-    the running total of the line counts of the splits before it (a table
-    of one row per split, joined back). The scanned lines are written to
-    the scratch folder first so both passes see the same numbering.
-    ``line_id`` numbers all lines in (file_name, line_no) order.
+    Lines end at ``\n`` only, so a trailing ``\r`` stays in the line. Every
+    file split is read by one task in order, so rows are numbered within
+    their split by ``monotonically_increasing_id``. A table of one row per
+    split then gives each split two offsets: the lines before it in its
+    file (for ``line_no``) and the lines before it in (file name, position)
+    order (for ``line_id``, numbering all lines from 1). The scanned lines
+    are written to the scratch folder first, so both uses of the scan see
+    the same numbering.
     """
-    from civiclean.operators.indexing import dense_index
     from civiclean.session import materialize
 
     scanned = (spark.read.option("lineSep", "\n").text(path)
@@ -78,13 +77,16 @@ def text_line_table(spark: SparkSession, path: str, arrived_at: str | None = Non
                        F.monotonically_increasing_id().alias("_seq")))
     scanned = materialize(scanned, "text-lines")
     splits = scanned.groupBy("file_name", "_start").agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    numbered = (scanned.join(splits, ["file_name", "_start"])
-                .select("file_name", (F.col("_offset") + F.col("_seq") - F.col("_first") + 1).cast("int").alias("line_no"),
-                        "line", (F.lit(arrived_at).cast("timestamp") if arrived_at else F.col("_modified")).alias("arrived_at")))
-    keyed = numbered.withColumn("_key", F.struct("file_name", "line_no"))
-    return dense_index(keyed, "_key", index_col="line_id").select("line_id", "file_name", "line_no", "line", "arrived_at")
+    in_file = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    # One row per split, so a single ordered window over all of them is small.
+    overall = Window.orderBy("file_name", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    splits = (splits.withColumn("_in_file", F.coalesce(F.sum("_n").over(in_file), F.lit(0)))
+              .withColumn("_overall", F.coalesce(F.sum("_n").over(overall), F.lit(0))).drop("_n"))
+    local = F.col("_seq") - F.col("_first")
+    when = F.lit(arrived_at).cast("timestamp") if arrived_at else F.col("_modified")
+    return (scanned.join(splits, ["file_name", "_start"])
+            .select((F.col("_overall") + local + 1).alias("line_id"), "file_name",
+                    (F.col("_in_file") + local + 1).cast("int").alias("line_no"), "line", when.alias("arrived_at")))
 
 
 def both_line_tables(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:

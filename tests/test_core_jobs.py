@@ -215,6 +215,8 @@ def test_text_files_become_a_line_table(spark, tmp_path):
     assert [(n, t) for n, t, _ in b] == [(i + 1, t) for i, t in enumerate(long_lines)]
     ids = [i for _, _, i in a + b]
     assert sorted(ids) == list(range(1, len(ids) + 1))
+    by_id = sorted((r.line_id, r.file_name, r.line_no) for r in rows)
+    assert [(f, n) for _, f, n in by_id] == sorted((f, n) for _, f, n in by_id)
 
 
 def test_null_counts_can_list_every_position(spark):
