@@ -168,10 +168,15 @@ def common_date_window(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _in_window(rows: DataFrame, date_col: str, window: DataFrame) -> DataFrame:
+    """Rows whose lenient date lies in the one-row window, ends included.
+
+    The window's bounds enter as scalar subqueries: computed once, then used
+    as constants by every task. A NULL or empty window keeps no row.
+    """
     d = lenient_date(date_col)
-    w = window.where(~F.col("is_empty"))
-    return (rows.withColumn("_d", d).join(F.broadcast(w), (F.col("_d") >= F.col("window_start")) & (F.col("_d") <= F.col("window_end")))
-            .drop("_d", "window_start", "window_end", "is_empty"))
+    start = window.select("window_start").scalar()
+    end = window.select("window_end").scalar()
+    return rows.where(d.between(start, end))
 
 
 def window_cleaned_housing(spark: SparkSession, root: str) -> DataFrame:

@@ -51,12 +51,11 @@ def violation_area_risk_score(spark: SparkSession, root: str, area_m: float = AR
     fit = areas.agg(F.avg(x).alias("mx"), F.avg(y).alias("my"), F.covar_pop(x, y).alias("cxy"),
                     F.var_pop(x).alias("vx"))
     slope = F.when(F.col("vx") > 0, F.col("cxy") / F.col("vx")).otherwise(F.lit(0.0))
-    # The fit is one row; every area meets it through a constant key.
-    fit = fit.select(F.lit(1).alias("_fit"), slope.alias("slope"),
-                     (F.col("my") - slope * F.col("mx")).alias("intercept"), "my")
-    scored = areas.withColumn("_fit", F.lit(1)).join(F.broadcast(fit), "_fit") \
-        .withColumn("predicted_incidents", F.col("intercept") + F.col("slope") * x)
-    score = F.when(F.col("my") > 0, F.col("predicted_incidents") / F.col("my"))
+    # The fit is one row; its values enter as scalar subqueries.
+    fit = fit.select(slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"), "my")
+    mean = fit.select("my").scalar()
+    scored = areas.withColumn("predicted_incidents", fit.select("intercept").scalar() + fit.select("slope").scalar() * x)
+    score = F.when(mean > 0, F.col("predicted_incidents") / mean)
     return scored.select(
         F.concat_ws(":", "area_y", "area_x").alias("area_id"), "center_lat", "center_lon", "n_buildings",
         "n_open_violations", "mean_severity", "n_incidents", "predicted_incidents", score.alias("risk_score"))

@@ -26,7 +26,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -45,11 +45,11 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def housing_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, HOUSING_LINES)
+    return spread(read_table(spark, root, HOUSING_LINES))
 
 
 def shooting_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, SHOOTING_LINES)
+    return spread(read_table(spark, root, SHOOTING_LINES))
 
 
 def export_files(spark: SparkSession, root: str) -> DataFrame:
