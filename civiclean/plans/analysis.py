@@ -358,3 +358,34 @@ def sample_housing_for_review(spark: SparkSession, root: str, fraction: float =
     rows = H.repaired(housing_lines(spark, root))
     u = (F.pmod(F.xxhash64(F.lit(seed), F.col("line_id")), F.lit(1 << 53)).cast("double") / float(1 << 53))
     return rows.where(u < fraction).select("line_id", "file_name", "line")
+
+
+# ---- SQL restatements (DuckDB dialect) of some jobs, used to test them ------
+
+_TRIM = r"regexp_replace({v}, '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g')"
+
+CLASS_CODEBOOK_SQL = H.FIELDS_SQL_PREFIX + """
+select a[17] as class_text,
+       cast(coalesce(case lower(""" + _TRIM.format(v="a[17]") + """) when 'a' then 1 when 'b' then 2 when 'c' then 3 end, 0)
+            as integer) as code,
+       count(*) as n_lines
+from fields where len(a) >= 42 group by a[17]"""
+
+FLAG_CODEBOOK_SQL = H.FIELDS_SQL_PREFIX + """
+, cells as (
+  select 'ViolationStatus' as column_name, a[33] as flag_text from fields where len(a) >= 42
+  union all
+  select 'RentImpairing', a[34] from fields where len(a) >= 42)
+select column_name, flag_text,
+       cast(coalesce(case lower(""" + _TRIM.format(v="flag_text") + """)
+                       when 'open' then 1 when 'y' then 1 when 'close' then 0 when 'n' then 0 end, -1) as integer) as code,
+       count(*) as n_lines
+from cells group by column_name, flag_text"""
+
+POSTCODE_CHECK_SQL = H.FIELDS_SQL_PREFIX + r"""
+select a[12] as postcode_text, count(*) as n_lines
+from fields
+where len(a) >= 42
+  and not (a[12] is null or regexp_matches(a[12], '\A[\x00-\x20]*\z') or a[12] = '(null)')
+  and not regexp_matches(""" + _TRIM.format(v="a[12]") + r""", '\A[0-9]{5}\z')
+group by a[12]"""

@@ -280,3 +280,18 @@ CLEAN_HOUSING_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + """
 select *, 'POINT (' || Latitude || ' ' || Longitude || ')' as POINT from lowered
 where Latitude <> '(null)' and not regexp_matches(Latitude, '\\A[\\x00-\\x20]*\\z')
   and Longitude <> '(null)' and not regexp_matches(Longitude, '\\A[\\x00-\\x20]*\\z')"""
+
+# The split fields ``a`` (1-based, placeholder row number) of every repaired line.
+FIELDS_SQL_PREFIX = _QUOTE_PARTS_CTE + _FIELDS_CTE
+
+STATUS_VALUES_SQL = FIELDS_SQL_PREFIX + """
+select distinct lower(a[30]) as value from fields where len(a) >= 30"""
+
+MISSING_COORDINATES_SQL = """
+with indexed as (""" + INDEXED_LINES_SQL + r"""),
+split as (
+  select INDEX, string_split(INDEX || ',' || line, ',') as a,
+         length(regexp_extract(INDEX || ',' || line, ',*\z')) as n_trailing
+  from indexed)
+select INDEX from split
+where len(a) - n_trailing <= 36 or """ + _missing_sql("a[35]") + " or " + _missing_sql("a[36]")

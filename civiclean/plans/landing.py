@@ -262,3 +262,20 @@ select coalesce(l.file_name, e.file_name) as file_name,
 from landed l
 full outer join export_files e on e.file_name = l.file_name
 left join superseded s on s.file_name = coalesce(l.file_name, e.file_name)"""
+
+DUPLICATE_LINES_SQL = r"""
+with lines as (
+  select 'housing' as dataset, file_name, line from housing_lines
+  union all
+  select 'shooting', file_name, line from shooting_lines
+), stripped as (
+  select dataset, file_name, case when suffix(line, chr(13)) then left(line, length(line) - 1) else line end as line
+  from lines
+)
+select dataset, line, count(*) as n_copies, count(distinct file_name) as n_files
+from stripped
+where not regexp_matches(line, '\A[\x00-\x20]*\z')
+  and lower(regexp_replace(split_part(line, ',', 1), '\A[\x00-\x20]+|[\x00-\x20]+\z', '', 'g'))
+      not in ('violationid', 'incident_key')
+group by dataset, line
+having count(*) > 1"""

@@ -205,3 +205,11 @@ select lower(OCCUR_DATE) as OCCUR_DATE, lower(BORO) as BORO, STATISTICAL_MURDER_
 from encoded
 where lower(Longitude) <> '(null)' and not regexp_matches(Longitude, '\\A[\\x00-\\x20]*\\z')
   and lower(Lon_Lat) <> '(null)' and not regexp_matches(Lon_Lat, '\\A[\\x00-\\x20]*\\z')"""
+
+FIELDS_SQL_PREFIX = _FIELDS_CTE
+
+MURDER_FLAG_CODEBOOK_SQL = _FIELDS_CTE + """
+select a[11] as flag_text,
+       cast(coalesce(case lower(a[11]) when 'false' then 0 when 'true' then 1 end, 2) as integer) as code,
+       count(*) as n_lines
+from fields where len(a) >= 22 group by a[11]"""
