@@ -41,9 +41,11 @@ def main(argv: list[str] | None = None) -> None:
     job.add_argument("--root", required=True)
     job.add_argument("--out", required=True)
     parser.add_argument("--master", default=None, help="Spark master; default: the environment's")
+    parser.add_argument("--shuffle-partitions", type=int, default=None,
+                        help="spark.sql.shuffle.partitions; default: the cluster's setting")
     args = parser.parse_args(argv)
 
-    spark = build_session(args.master)
+    spark = build_session(args.master, shuffle_partitions=args.shuffle_partitions)
     if args.command == "run-all":
         read = (lambda p: text_line_table(spark, p)) if args.text else spark.read.parquet
         counts = batch.run_all(spark, read(args.housing), read(args.shooting), args.out)

@@ -16,12 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str | None = None, shuffle_partitions: int = 8, app: str = "civiclean",
+def build_session(master: str | None = None, shuffle_partitions: int | None = None, app: str = "civiclean",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings these jobs expect: UTC, AQE, no web UI.
 
     Without ``master`` the session takes the one its launcher (for example
-    ``spark-submit``) gives it.
+    ``spark-submit``) gives it. ``shuffle_partitions`` should suit the data
+    (a few hundred MB per partition); when omitted, the cluster's setting
+    stands and AQE coalesces small partitions.
     """
     builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
@@ -29,10 +31,11 @@ def build_session(master: str | None = None, shuffle_partitions: int = 8, app: s
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
