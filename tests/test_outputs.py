@@ -33,3 +33,15 @@ def test_violation_state_merge_is_versioned_and_idempotent(spark, sf0001, tmp_pa
     second = sorted(tuple(r) for r in outputs.merge_violation_state(spark, sf0001, table).collect())
     assert first == second == sorted(tuple(r) for r in V.violation_latest_state(spark, sf0001).collect())
     assert sorted(os.listdir(table)) == ["version=0", "version=1"]
+
+
+def test_command_line_runs_a_job_and_the_batch(spark, sf0001, tmp_path):
+    from civiclean.__main__ import main
+
+    main(["job", "housing_quote_histogram", "--root", sf0001, "--out", str(tmp_path / "hist")])
+    got = dict(spark.read.parquet(str(tmp_path / "hist")).collect())
+    from civiclean.plans import housing
+    assert got == dict(housing.housing_quote_histogram(spark, sf0001).collect())
+    main(["run-all", "--housing", os.path.join(sf0001, "housing_lines.parquet"),
+          "--shooting", os.path.join(sf0001, "shooting_lines.parquet"), "--out", str(tmp_path / "all")])
+    assert {"housing_cleaned", "shooting_cleaned", "housing_profile", "shooting_profile"} <= set(os.listdir(tmp_path / "all"))
