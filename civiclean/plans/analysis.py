@@ -389,3 +389,14 @@ where len(a) >= 42
   and not (a[12] is null or regexp_matches(a[12], '\A[\x00-\x20]*\z') or a[12] = '(null)')
   and not regexp_matches(""" + _TRIM.format(v="a[12]") + r""", '\A[0-9]{5}\z')
 group by a[12]"""
+
+COMMON_DATE_WINDOW_SQL = ("with h as (" + H.DATE_RANGE_SQL + "), s as (" + S.DATE_RANGE_SQL + """),
+both_ranges as (
+  select h.FirstDate as h1, h.LastDate as h2, s.FirstDate as s1, s.LastDate as s2,
+         h.FirstDate is not null and h.LastDate is not null and s.FirstDate is not null and s.LastDate is not null
+           as known
+  from h, s)
+select case when known then greatest(h1, s1) end as window_start,
+       case when known then least(h2, s2) end as window_end,
+       case when known then greatest(h1, s1) > least(h2, s2) end as is_empty
+from both_ranges""")

@@ -213,3 +213,34 @@ select a[11] as flag_text,
        cast(coalesce(case lower(a[11]) when 'false' then 0 when 'true' then 1 end, 2) as integer) as code,
        count(*) as n_lines
 from fields where len(a) >= 22 group by a[11]"""
+
+# The lenient date of a field, as DuckDB SQL (no lookahead: a non-digit or the end follows the year).
+_LENIENT = r"""(select case when y > 0 then
+      make_date(cast((y * 12 + m - 1) // 12 as bigint), cast((y * 12 + m - 1) % 12 + 1 as bigint), 1) + (d - 1) end
+    from (select try_cast(regexp_extract({v}, '\A[ \t]*(\d{{1,4}})/(\d{{1,4}})/(\d{{1,4}})(\D|\z)', 1) as integer) as m,
+                 try_cast(regexp_extract({v}, '\A[ \t]*(\d{{1,4}})/(\d{{1,4}})/(\d{{1,4}})(\D|\z)', 2) as integer) as d,
+                 try_cast(regexp_extract({v}, '\A[ \t]*(\d{{1,4}})/(\d{{1,4}})/(\d{{1,4}})(\D|\z)', 3) as integer) as y))"""
+
+DATE_RANGE_SQL = _FIELDS_CTE + r"""
+, dated as (
+  select """ + _LENIENT.format(v="a[3]") + r""" as dt
+  from fields
+  where len(a) - length(regexp_extract(array_to_string(a, ','), ',*\z')) >= 3 and a[3] <> 'OCCUR_DATE')
+select min(dt) as FirstDate, max(dt) as LastDate from dated"""
+
+MISSING_COORDINATES_SQL = r"""
+with indexed as (""" + INDEXED_LINES_SQL + r"""),
+texts as (select INDEX, INDEX || ',' || line as t from indexed),
+parity as (select INDEX, t, (length(t) - length(replace(t, '"', ''))) % 2 = 0 as even from texts),
+raw as (
+  select INDEX, t, even,
+         regexp_extract_all(case when even then t else '"' || t end || ',', '((?:[^,"]|"[^"]*")*),', 1) as r
+  from parity),
+split as (
+  select INDEX, case when even then r else list_concat([substr(r[1], 2)], r[2:]) end as a,
+         length(regexp_extract(t, ',*\z')) as n_trailing
+  from raw)
+select INDEX from split
+where len(a) - n_trailing <= 21
+   or a[20] is null or regexp_matches(a[20], '\A[\x00-\x20]*\z')
+   or a[21] is null or regexp_matches(a[21], '\A[\x00-\x20]*\z')"""
