@@ -295,3 +295,17 @@ split as (
   from indexed)
 select INDEX from split
 where len(a) - n_trailing <= 36 or """ + _missing_sql("a[35]") + " or " + _missing_sql("a[36]")
+
+
+def _mdy_sql(d: str) -> str:
+    return (f"lpad(cast(month({d}) as varchar), 2, '0') || '/' || lpad(cast(day({d}) as varchar), 2, '0') || '/' "
+            f"|| lpad(cast(year({d}) as varchar), 4, '0')")
+
+
+PROFILE_SQL = ("with nulls as (" + NULL_COUNTS_SQL + "), dates as (" + DATE_RANGE_SQL + "), coords as ("
+               + MISSING_COORDINATES_SQL + "), statuses as (" + STATUS_VALUES_SQL + """)
+select 'nulls' as report, column_name as item, cast(n_missing as varchar) as value from nulls
+union all select 'dates', 'FirstDate', """ + _mdy_sql("FirstDate") + """ from dates
+union all select 'dates', 'LastDate', """ + _mdy_sql("LastDate") + """ from dates
+union all select 'missing_coords', 'MissingCoordinatesRow', cast(INDEX as varchar) from coords
+union all select 'statuses', value, null from statuses""")

@@ -244,3 +244,14 @@ select INDEX from split
 where len(a) - n_trailing <= 21
    or a[20] is null or regexp_matches(a[20], '\A[\x00-\x20]*\z')
    or a[21] is null or regexp_matches(a[21], '\A[\x00-\x20]*\z')"""
+
+PROFILE_SQL = ("with nulls as (" + NULL_COUNTS_SQL + "), dates as (" + DATE_RANGE_SQL + "), coords as ("
+               + MISSING_COORDINATES_SQL + """)
+select 'dates' as report, 'FirstDate' as item,
+       lpad(cast(month(FirstDate) as varchar), 2, '0') || '/' || lpad(cast(day(FirstDate) as varchar), 2, '0') || '/'
+       || lpad(cast(year(FirstDate) as varchar), 4, '0') as value from dates
+union all select 'dates', 'LastDate',
+       lpad(cast(month(LastDate) as varchar), 2, '0') || '/' || lpad(cast(day(LastDate) as varchar), 2, '0') || '/'
+       || lpad(cast(year(LastDate) as varchar), 4, '0') from dates
+union all select 'nulls', column_name, cast(n_missing as varchar) from nulls
+union all select 'missing_coords', 'MissingCoordinatesRow', cast(INDEX as varchar) from coords""")
