@@ -400,3 +400,8 @@ select case when known then greatest(h1, s1) end as window_start,
        case when known then least(h2, s2) end as window_end,
        case when known then greatest(h1, s1) > least(h2, s2) end as is_empty
 from both_ranges""")
+
+SEVERITY_BY_BOROUGH_SQL = ("with cleaned as (" + H.CLEAN_HOUSING_SQL + """)
+select Borough, CurrentStatus as severity, count(*) as n_rows,
+       count(*) / sum(count(*)) over (partition by Borough) as share
+from cleaned group by Borough, CurrentStatus""")

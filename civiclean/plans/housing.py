@@ -258,9 +258,8 @@ def _text_sql(v: str) -> str:
     return f"case when {_missing_sql(v)} then '(null)' else regexp_replace({v}, '\\A\"|\"\\z|,', '', 'g') end"
 
 
-CLEAN_HOUSING_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + """
-, encoded as (
-  select distinct
+_ENCODED_SELECT = """
+  select
     """ + _text_sql("a[6]") + """ as Borough,
     """ + _text_sql("a[10]") + """ as StreetName,
     """ + _text_sql("a[12]") + """ as Postcode,
@@ -271,16 +270,26 @@ CLEAN_HOUSING_SQL = _QUOTE_PARTS_CTE + _FIELDS_CTE + """
     cast(""" + _code_sql("a[34]", STATUS_FLAG, STATUS_FLAG_DEFAULT) + """ as integer) as RentImpairing,
     """ + _text_sql("a[35]") + """ as Latitude,
     """ + _text_sql("a[36]") + """ as Longitude
-  from fields where len(a) >= 42)
+  from fields where len(a) >= 42"""
+
+_CLEAN_TAIL = """
 , lowered as (
   select lower(Borough) as Borough, lower(StreetName) as StreetName, lower(Postcode) as Postcode, Class,
          lower(InspectionDate) as InspectionDate, CurrentStatus, ViolationStatus, RentImpairing,
-         lower(Latitude) as Latitude, lower(Longitude) as Longitude
+         lower(Latitude) as Latitude, lower(Longitude) as Longitude{extra}
   from encoded)
-select *, 'POINT (' || Latitude || ' ' || Longitude || ')' as POINT from lowered
+select Borough, StreetName, Postcode, Class, InspectionDate, CurrentStatus, ViolationStatus, RentImpairing,
+       Latitude, Longitude, 'POINT (' || Latitude || ' ' || Longitude || ')' as POINT{extra}
+from lowered
 where Latitude <> '(null)' and not regexp_matches(Latitude, '\\A[\\x00-\\x20]*\\z')
   and Longitude <> '(null)' and not regexp_matches(Longitude, '\\A[\\x00-\\x20]*\\z')"""
 
+CLEAN_HOUSING_SQL = (_QUOTE_PARTS_CTE + _FIELDS_CTE + ", encoded as (select distinct * from (" + _ENCODED_SELECT + "))"
+                     + _CLEAN_TAIL.format(extra=""))
+
+DUPLICATE_GROUPS_SQL = (_QUOTE_PARTS_CTE + _FIELDS_CTE + ", encoded as (select *, count(*) as n_source_lines from ("
+                        + _ENCODED_SELECT + ") group by all)" + _CLEAN_TAIL.format(extra=", n_source_lines"))
+
 # The split fields ``a`` (1-based, placeholder row number) of every repaired line.
 FIELDS_SQL_PREFIX = _QUOTE_PARTS_CTE + _FIELDS_CTE
 
@@ -309,3 +318,19 @@ union all select 'dates', 'FirstDate', """ + _mdy_sql("FirstDate") + """ from da
 union all select 'dates', 'LastDate', """ + _mdy_sql("LastDate") + """ from dates
 union all select 'missing_coords', 'MissingCoordinatesRow', cast(INDEX as varchar) from coords
 union all select 'statuses', value, null from statuses""")
+
+CSV_LINES_SQL = ("with cleaned as (" + CLEAN_HOUSING_SQL + """)
+select 1 as line_no, '""" + ",".join(CLEAN_HOUSING_COLUMNS) + """' as text
+union all
+select row_number() over (order by text) + 1, text from (
+  select concat_ws(',', Borough, StreetName, Postcode, Class, InspectionDate, CurrentStatus, ViolationStatus,
+                   RentImpairing, Latitude, Longitude, POINT) as text
+  from cleaned)""")
+
+SPLIT_FIELDS_SQL = """
+with indexed as (""" + INDEXED_LINES_SQL + r""")
+select INDEX, string_split(INDEX || ',' || line, ',') as fields,
+       cast(len(string_split(INDEX || ',' || line, ',')) as integer) as n_fields,
+       cast(len(string_split(INDEX || ',' || line, ',')) - length(regexp_extract(INDEX || ',' || line, ',*\z'))
+            as integer) as n_fields_trimmed
+from indexed"""
