@@ -1,0 +1 @@
+"""DataFrame operators: quote repair, dense numbering, field splitting, profiles, cleaning, components."""

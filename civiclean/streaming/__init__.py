@@ -1,0 +1 @@
+"""Structured Streaming versions of the repair, profile and clean jobs."""
