@@ -57,10 +57,8 @@ def scratch_root(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if sc.master.startswith("local"):
-        path = tempfile.mkdtemp(prefix="civiclean-")
-        sc.setCheckpointDir(path)
-        spark.conf.set(CHECKPOINT_CONF, path)
-        return path
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="civiclean-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder shared by the cluster")
 
 
