@@ -135,3 +135,14 @@ def test_unicode_and_long_fields(spark, tmp_tables):
     assert audit == {("housing", 2): (1, 1), ("housing", 3): (1, 1)}
     longs = [(r.line_id, r.position, r.length) for r in L.long_field_report(spark, tmp_tables).collect()]
     assert longs == [(1, 2, 258)]
+
+
+def test_run_depths_of_open_lines(spark):
+    from civiclean.sources.records import run_depths
+
+    # Made-up open-line positions: runs of 1, 2 and 5 lines in one file, and one run in another.
+    rows = [("f", n) for n in (3, 7, 8, 20, 21, 22, 23, 24)] + [("g", 1)]
+    opens = spark.createDataFrame(rows, "file_name string, line_no int")
+    got = {(r.file_name, r.line_no): r.depth for r in run_depths(opens).collect()}
+    assert got == {("f", 3): 0, ("f", 7): 0, ("f", 8): 1, ("f", 20): 0, ("f", 21): 1, ("f", 22): 2, ("f", 23): 3,
+                   ("f", 24): 4, ("g", 1): 0}
