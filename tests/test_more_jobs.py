@@ -253,3 +253,26 @@ def test_hotspots_and_risk_cover_the_incidents(spark, sf0001):
     mean_pred = sum(r.predicted_incidents for r in areas) / len(areas)
     mean_obs = sum(r.n_incidents for r in areas) / len(areas)
     assert mean_pred == pytest.approx(mean_obs)
+
+
+def test_null_rate_selection_and_shooting_window(spark, sf0001):
+    rows = {(r.dataset, r.column_name): r for r in A.null_rate_column_selection(spark, sf0001).collect()}
+    for dataset, nulls, n_lines, width in (
+            ("housing", dict(H.housing_null_counts(spark, sf0001).collect()), H.prepare_housing(spark, sf0001).count(), 41),
+            ("shooting", dict(S.shooting_null_counts(spark, sf0001).collect()), S.index_shooting_lines(spark, sf0001).count(), 21)):
+        for pos in range(1, width + 1):
+            r = rows.pop((dataset, f"Column{pos}"))
+            n = nulls.get(f"Column{pos}", 0)
+            assert (r.n_missing, r.n_lines) == (n, n_lines)
+            assert r.share == pytest.approx(n / n_lines) and r.to_drop == (n / n_lines >= 0.4)
+    assert rows == {}
+    w = A.common_date_window(spark, sf0001).collect()[0]
+    want = sorted(tuple(r) for r in S.clean_shooting(spark, sf0001).collect()
+                  if brute.lenient(r.OCCUR_DATE) and w.window_start <= brute.lenient(r.OCCUR_DATE) <= w.window_end)
+    assert sorted(tuple(r) for r in A.window_cleaned_shooting(spark, sf0001).collect()) == want
+
+
+def test_record_readers_return_the_good_records(spark, sf0001):
+    for read, pair in ((L.read_housing_records, L.housing_records), (L.read_shooting_records, L.shooting_records)):
+        assert sorted(tuple(r) for r in read(spark, sf0001).collect()) == sorted(
+            tuple(r) for r in pair(spark, sf0001)[0].collect())
