@@ -127,7 +127,10 @@ def duplicate_files(spark: SparkSession, root: str) -> DataFrame:
                   .where(F.col("file_name") != F.col("same_as"))
                   .select("file_name", "same_as", "n_lines"))
     member_lines = lines.join(candidates.select("file_name", "same_as"), "file_name")
-    target_lines = lines.select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("target_line"))
+    # Only the files that copies point to are read for the comparison.
+    targets = candidates.select(F.col("same_as").alias("file_name")).distinct()
+    target_lines = (lines.join(targets, "file_name", "left_semi")
+                    .select(F.col("file_name").alias("same_as"), "line_no", F.col("line").alias("target_line")))
     matched = (member_lines.join(target_lines, ["same_as", "line_no"])
                .where(F.col("line") == F.col("target_line"))
                .groupBy("file_name").agg(F.count(F.lit(1)).alias("_matched")))
