@@ -282,3 +282,20 @@ where not regexp_matches(line, '\A[\x00-\x20]*\z')
       not in ('violationid', 'incident_key')
 group by dataset, line
 having count(*) > 1"""
+
+
+def housing_records_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Housing records set aside by the record reader, with their first line and reason."""
+    return housing_records(spark, root)[1]
+
+
+def shooting_records_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Shooting records set aside by the record reader, with their first line and reason."""
+    return shooting_records(spark, root)[1]
+
+
+def line_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Raw lines of both exports that fail the CSV line checks, with their verdict."""
+    h = quarantine(housing_line_validation(spark, root)).select(F.lit("housing").alias("dataset"), "*")
+    s = quarantine(shooting_line_validation(spark, root)).select(F.lit("shooting").alias("dataset"), "*")
+    return h.unionByName(s)

@@ -276,3 +276,13 @@ def test_record_readers_return_the_good_records(spark, sf0001):
     for read, pair in ((L.read_housing_records, L.housing_records), (L.read_shooting_records, L.shooting_records)):
         assert sorted(tuple(r) for r in read(spark, sf0001).collect()) == sorted(
             tuple(r) for r in pair(spark, sf0001)[0].collect())
+
+
+def test_quarantine_views(spark, sf0001):
+    for view, pair in ((L.housing_records_quarantine, L.housing_records), (L.shooting_records_quarantine, L.shooting_records)):
+        assert sorted(tuple(r) for r in view(spark, sf0001).collect()) == sorted(
+            tuple(r) for r in pair(spark, sf0001)[1].collect())
+    q = L.line_quarantine(spark, sf0001).collect()
+    want = [("housing",) + tuple(r) for r in L.quarantine(L.housing_line_validation(spark, sf0001)).collect()]
+    want += [("shooting",) + tuple(r) for r in L.quarantine(L.shooting_line_validation(spark, sf0001)).collect()]
+    assert sorted(tuple(r) for r in q) == sorted(want)
