@@ -162,6 +162,17 @@ def start_snapshot_lateness(housing: DataFrame, shooting: DataFrame, out: str, l
             _append(late, late_lines, f"{checkpoint}/late", trigger, "late_lines")]
 
 
+def start_line_quarantine(housing: DataFrame, shooting: DataFrame, out: str, checkpoint: str,
+                          trigger: dict = DEFAULT_TRIGGER) -> list[StreamingQuery]:
+    """Append every landed line that fails the CSV line checks, with dataset and verdict."""
+    from civiclean.plans.landing import HEADER_WORDS, quarantine, validated
+    from civiclean.plans.presets import HOUSING as HP, SHOOTING as SP
+
+    h = quarantine(validated(housing, HEADER_WORDS["housing"], HP.raw_width)).select(F.lit("housing").alias("dataset"), "*")
+    s = quarantine(validated(shooting, HEADER_WORDS["shooting"], SP.raw_width)).select(F.lit("shooting").alias("dataset"), "*")
+    return [_append(h.unionByName(s), out, checkpoint, trigger, "line_quarantine")]
+
+
 def wait_all(queries: list[StreamingQuery]) -> None:
     """Block until every query stops; raise if any failed."""
     for q in queries:
