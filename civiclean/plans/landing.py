@@ -299,3 +299,20 @@ def line_quarantine(spark: SparkSession, root: str) -> DataFrame:
     h = quarantine(housing_line_validation(spark, root)).select(F.lit("housing").alias("dataset"), "*")
     s = quarantine(shooting_line_validation(spark, root)).select(F.lit("shooting").alias("dataset"), "*")
     return h.unionByName(s)
+
+
+def housing_record_null_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Missing values per named column of the good housing CSV records.
+
+    Unlike the line profile, fields here follow CSV rules (quoted commas and
+    doubled quotes read as CSV, broken records rejoined), so a quoted
+    description never shifts the columns after it. Columns with no missing
+    value are omitted.
+    """
+    from civiclean.functions.text import is_missing
+
+    good = read_housing_records(spark, root)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), is_missing(F.col(c)).alias("m"))
+                      for c in HOUSING.header_fields])
+    return (good.select(F.inline(cells)).where("m")
+            .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_missing")))

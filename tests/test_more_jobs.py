@@ -286,3 +286,15 @@ def test_quarantine_views(spark, sf0001):
     want = [("housing",) + tuple(r) for r in L.quarantine(L.housing_line_validation(spark, sf0001)).collect()]
     want += [("shooting",) + tuple(r) for r in L.quarantine(L.shooting_line_validation(spark, sf0001)).collect()]
     assert sorted(tuple(r) for r in q) == sorted(want)
+
+
+def test_record_null_counts_match_the_records(spark, sf0001):
+    from civiclean.plans.presets import HOUSING
+
+    good = L.read_housing_records(spark, sf0001).collect()
+    want = {}
+    for name in HOUSING.header_fields:
+        n = sum(1 for r in good if brute.missing(r[name]))
+        if n:
+            want[name] = n
+    assert dict(L.housing_record_null_counts(spark, sf0001).collect()) == want
