@@ -71,9 +71,22 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as a Parquet table in the scratch folder and read it back.
 
     This cuts the lineage: later reads, and retries after a lost executor,
-    start from the written table instead of re-running the plan.
+    start from the written table instead of re-running the plan. A table that
+    nothing reads any more can go with ``discard``.
     """
     spark = df.sparkSession
     path = fresh_folder(spark, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    table.scratch_path = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``materialize`` returned in this run.
+
+    Plans built on such a table can't run afterwards.
+    """
+    for table in tables:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table.scratch_path)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
