@@ -49,14 +49,18 @@ class SubwordEncoder(dict):
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text without special tokens added; none for a null text."""
+        return self.encode_words(text)[0]
+
+    def encode_words(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a text, and how many each of its words has."""
         if len(self) > MAX_WORDS:
             self._clear()
         words = (text or "").encode().split()
         if not words:
-            return np.empty(0, np.uint32)
+            return np.empty(0, np.uint32), np.empty(0, np.int64)
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         ids, ends = np.frombuffer(self.ids, np.uint32), np.frombuffer(self.ends, np.int64)
         starts = ends[places]
         lengths = ends[places + 1] - starts
         reached = np.cumsum(lengths)
-        return ids[np.arange(reached[-1]) + np.repeat(starts - reached + lengths, lengths)]
+        return ids[np.arange(reached[-1]) + np.repeat(starts - reached + lengths, lengths)], lengths
