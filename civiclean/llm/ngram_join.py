@@ -7,8 +7,10 @@ threshold asks for. Three steps keep the product small without losing a link:
 
 1. Documents with equal n-gram sets become one row.
 2. Two linked rows differ in a bounded number of columns, which follows from
-   their sizes. The columns are dealt into more groups than that, so linked rows
-   agree in at least one whole group. Rows that agree in one meet in a family;
+   their sizes. The columns are dealt into a quarter more groups than that, so
+   linked rows agree in many whole groups. A row that agrees with others in fewer
+   groups than that has no links. This sets aside documents that only share a
+   passage. The other rows meet in families wherever they agree in a group, and
    rows of different families can't be linked.
 3. The product is computed within families, in blocks of bounded size. Columns
    are taken in strips, and overlap counts accumulate. A block returns its links
@@ -39,34 +41,35 @@ BLOCK_COLUMNS = 4_000_000
 STRIP = 2048
 
 
-def _signatures(grams: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the column groups of a set; two linked sets have one in common.
+def _signatures(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Hashes of the column groups of a set, and how many of them it has in common with any linked set, at least.
 
     A set signs for its own size band, and for the next if a linked set can be that large. Linked sets of at most
     ``top`` grams differ in at most 2 * top * (1 - t) / (1 + t) columns.
     """
     size = len(grams)
     band = int(np.log(size) / np.log(BAND) + 1e-9)
-    found = []
+    found, needed = [], []
     for b in (band, band + 1):
         lowest = ceil(BAND**b - 1e-6)
         if b > band and 100 * size < percent * lowest:
             break
         top = int(BAND ** (b + 1)) + 1
         differing = 2 * top * (100 - percent) // (100 + percent)
-        # Some groups hold no column of a set; the spare ones see to it that a common group with columns remains.
-        spare = 2 + differing // 25
+        spare = 2 + differing // 4
         n_groups = differing + spare
         group = (grams % np.uint64(n_groups)).astype(np.int64)
         seed = np.uint64(b * 2654435761 + 97)
         sums = np.zeros(n_groups, np.uint64)
         np.add.at(sums, group, (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
         filled = np.bincount(group, minlength=n_groups) > 0
+        # Groups without columns say nothing, unless a set has so many that linked sets might agree in no others.
         if n_groups - filled.sum() >= spare:
             filled[:] = True
+        needed.append(spare - n_groups + int(filled.sum()))
         names = sums + np.arange(1, n_groups + 1, dtype=np.uint64) * np.uint64(0x94D049BB133111EB) + seed
         found.append(((names ^ (names >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93))[filled])
-    return np.concatenate(found)
+    return np.concatenate(found), min(needed)
 
 
 def _set_key(grams: np.ndarray) -> int:
@@ -110,9 +113,9 @@ def _rows(batches: Iterator[pd.DataFrame], n: int, percent: int) -> Iterator[pd.
     """Set size, set key and signatures of each text."""
     for batch in batches:
         sets = [shingle_set(text, n) for text in batch.text]
-        signatures = [_signatures(s, percent).view(np.int64) if len(s) else np.empty(0, np.int64) for s in sets]
+        signed = [_signatures(s, percent) if len(s) else (s, 0) for s in sets]
         yield batch.drop(columns="text").assign(n_shingles=[len(s) for s in sets], set_key=[_set_key(s) for s in sets],
-                                                signatures=signatures)
+                                                signatures=[names.view(np.int64) for names, _ in signed], needed=[n for _, n in signed])
 
 
 def _sets(batches: Iterator[pd.DataFrame], n: int) -> Iterator[pd.DataFrame]:
@@ -134,14 +137,20 @@ def _block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
 
 
 def _families(rows: DataFrame) -> DataFrame:
-    """``set_key, family`` of rows that share a signature with another, directly or through others.
+    """``set_key, family`` of rows that can have links.
 
     A set has many signatures, so even one that every set has is a small part of all and no task gets too many rows.
     """
-    same = Window.partitionBy("signature").orderBy("a")
-    signed = rows.select(F.col("set_key").alias("a"), F.explode("signatures").alias("signature"))
-    return components_of_links(signed.select("a", F.lag("a").over(same).alias("b")).where("a != b")).select(
-        F.col("node").alias("set_key"), F.col("component").alias("family"))
+    same = Window.partitionBy("signature")
+    signed = rows.select("set_key", "needed", F.explode("signatures").alias("signature")).withColumns(
+        {"least": F.min("set_key").over(same), "most": F.max("set_key").over(same)})
+    shared = materialize(signed.where("least != most").select("set_key", "needed", "signature").distinct(), "shared-signatures")
+    able = shared.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed")).where("n >= needed").select("set_key")
+    tied = shared.join(able, "set_key").select("signature", F.col("set_key").alias("a"),
+                                               F.lag("set_key").over(same.orderBy("set_key")).alias("b")).where("a != b")
+    families = components_of_links(tied.select("a", "b"))
+    discard(shared)
+    return families.select(F.col("node").alias("set_key"), F.col("component").alias("family"))
 
 
 def _links(docs: DataFrame, rows: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
@@ -171,8 +180,8 @@ def similar_groups(docs: DataFrame, n: int, percent: int) -> DataFrame:
     Documents of equal sets share a ``set_key``. Rows without an id take part, but give no component its name.
     """
     signed = materialize(docs.select("doc_id", document_key().alias("key"), "text").mapInPandas(
-        lambda batches: _rows(batches, n, percent), "doc_id long, key long, n_shingles long, set_key long, signatures array<long>"), "ngram-rows")
-    rows = materialize(signed.drop("signatures"), "ngram-sizes")
+        lambda batches: _rows(batches, n, percent), "doc_id long, key long, n_shingles long, set_key long, signatures array<long>, needed int"), "ngram-rows")
+    rows = materialize(signed.drop("signatures", "needed"), "ngram-sizes")
     families = materialize(_families(signed), "ngram-families")
     discard(signed)
     links = materialize(_links(docs, rows, families, n, percent), "ngram-links")
