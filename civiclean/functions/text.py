@@ -92,7 +92,7 @@ def quoted_split(c: Column | str) -> Column:
     even = count_char(c, '"') % 2 == 0
     text = F.when(even, c).otherwise(F.concat(F.lit('"'), c))
     parts = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_BALANCED_FIELD), 1)
-    first_unquoted = F.substring(F.element_at(parts, 1), 2, 1 << 30)
+    first_unquoted = F.substring(F.element_at(parts, 1), F.lit(2), F.length(text))
     odd_parts = F.concat(F.array(first_unquoted), F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))))
     return F.when(even, parts).otherwise(odd_parts)
 

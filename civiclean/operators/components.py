@@ -47,7 +47,10 @@ def components_of_links(links: DataFrame) -> DataFrame:
         parents = both.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("up"))
         roots = _follow_to_roots(materialize(parents.select("node", F.least("node", "up").alias("up")),
                                              "component-parents"))
-        root_of = lambda name: roots.select(F.col("node").alias(name), F.col("up").alias(f"{name}_root"))
+
+        def root_of(name: str, roots: DataFrame = roots) -> DataFrame:
+            return roots.select(F.col("node").alias(name), F.col("up").alias(f"{name}_root"))
+
         relabelled = labels.join(root_of("component"), "component", "left").select(
             "node", F.coalesce("component_root", "component").alias("component"))
         contracted = (links.join(root_of("a"), "a").join(root_of("b"), "b").where("a_root != b_root")

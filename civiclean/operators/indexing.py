@@ -21,29 +21,16 @@ _BLOCK = "_index_block"
 _LOCAL = "_index_local"
 _OFFSET = "_index_offset"
 
-# Target rows per range; it bounds each numbering task.
-ROWS_PER_BLOCK = 2_000_000
-# Upper bound on ranges, and so on the rows of the broadcast offset table.
-MAX_BLOCKS = 100_000
 
-
-def _block_count(df: DataFrame, rows_hint: int | None) -> int:
-    spark = df.sparkSession
-    base = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    if rows_hint is None:
-        return base
-    return max(1, min(MAX_BLOCKS, max(base, -(-rows_hint // ROWS_PER_BLOCK))))
-
-
-def dense_index(df: DataFrame, order_by: str | list[str], index_col: str = "INDEX",
-                rows_hint: int | None = None) -> DataFrame:
+def dense_index(df: DataFrame, order_by: str | list[str], index_col: str = "INDEX") -> DataFrame:
     """Add ``index_col`` numbering the rows 1..N without gaps in ``order_by`` order.
 
     The order key must be unique (ties would be numbered in an arbitrary
-    order). The result is partitioned by ranges of the key.
+    order). The result is partitioned by ranges of the key, as many as
+    ``spark.sql.shuffle.partitions`` says; set it so that a range fits in memory.
     """
     keys = [order_by] if isinstance(order_by, str) else list(order_by)
-    n_blocks = _block_count(df, rows_hint)
+    n_blocks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n_blocks, *keys)
         .sortWithinPartitions(*keys)

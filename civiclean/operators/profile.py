@@ -84,10 +84,10 @@ def value_counts(df: DataFrame, positions: range, fields_col: str = "fields") ->
 
 
 def column_profile(df: DataFrame, width: int, fields_col: str = "fields") -> DataFrame:
-    """Present and missing counts, distinct values and lengths per position."""
+    """Present and missing counts, distinct values and lengths per position, also of a table without lines."""
     counts = value_counts(df, range(width), fields_col)
     length = F.length("value")
-    return (counts.groupBy("pos").agg(
+    found = (counts.groupBy("pos").agg(
         F.sum(F.when(F.col("value").isNotNull(), F.col("n")).otherwise(0)).alias("n_present"),
         F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("n_missing"),
         F.count("value").alias("n_distinct"),
@@ -95,6 +95,8 @@ def column_profile(df: DataFrame, width: int, fields_col: str = "fields") -> Dat
         F.max(length).cast("int").alias("max_len"))
         .select(F.col("pos").cast("int").alias("position"), "n_present", "n_missing", "n_distinct",
                 "min_len", "max_len"))
+    positions = df.sparkSession.range(width).select(F.col("id").cast("int").alias("position"))
+    return positions.join(found, "position", "left").fillna(0, ["n_present", "n_missing", "n_distinct"])
 
 
 def top_values(counts: DataFrame, group_cols: list[str], k: int = 5, salts: int | None = None) -> DataFrame:

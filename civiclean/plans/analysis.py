@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from civiclean.functions import codes
 from civiclean.functions.dates import lenient_date, month_start, strict_date
 from civiclean.functions.text import field, is_decimal_text, is_missing, java_trim, normal_text, strip_one_cr
+from civiclean.operators.skew import join_in_slices
 from civiclean.operators import profile as prof
 from civiclean.operators.fields import with_fields
 from civiclean.plans import housing as H
@@ -300,20 +301,24 @@ def approx_inspection_date_quantiles(spark: SparkSession, root: str, accuracy: i
                     F.date_from_unix_date("d").alias("quantile_date")))
 
 
+LABEL_CELLS = 4096
+
+
 def approx_status_heavy_hitters(spark: SparkSession, root: str, support: float = 0.01) -> DataFrame:
     """Status labels held by at least ``support`` of the lines, with their counts.
 
-    Counting per distinct label with partial aggregation holds one counter
-    per label and map task, and labels are few; the counts are exact, which
-    meets any error bound.
+    Lines are first counted by a hash of their label, in a table of fixed
+    size. A frequent label makes its cell heavy, so only labels of heavy
+    cells are then counted one by one, and exactly.
     """
-    wide = _housing_wide(spark, root)
-    counts = wide.groupBy(normal_text(f(29)).alias("status")).agg(F.count(F.lit(1)).alias("n"))
-    # One row per distinct label: a small table, so one window over it is cheap.
-    total = F.sum("n").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .where(F.col("n") >= F.lit(support) * F.col("_total") * 0.75)
-            .select("status", F.col("n").cast("double").alias("est_count")))
+    labels = _housing_wide(spark, root).select(normal_text(f(29)).alias("status")).withColumn(
+        "cell", F.pmod(F.xxhash64("status"), F.lit(LABEL_CELLS)))
+    cells = labels.groupBy("cell").agg(F.count(F.lit(1)).alias("n_cell"))
+    least = F.sum("n_cell").over(Window.partitionBy()) * support * 0.75
+    heavy = cells.withColumn("least", least).where("n_cell >= least").select("cell", "least")
+    # At most LABEL_CELLS rows.
+    counts = labels.join(F.broadcast(heavy), "cell").groupBy("status", "least").agg(F.count(F.lit(1)).alias("n"))
+    return counts.where("n >= least").select("status", F.col("n").cast("double").alias("est_count"))
 
 
 # ---- fuzzy matching of status labels ---------------------------------------
@@ -352,7 +357,7 @@ def coordinate_backfill(spark: SparkSession, root: str) -> DataFrame:
     ref = (pairs.groupBy("building_id")
            .agg(F.min(F.struct((-F.col("n")).alias("neg_n"), "lat", "lon", "lat_t", "lon_t")).alias("r"))
            .select("building_id", F.col("r.lat_t").alias("Latitude"), F.col("r.lon_t").alias("Longitude")))
-    return rows.where(~valid).join(ref, "building_id").select("INDEX", "building_id", "Latitude", "Longitude")
+    return join_in_slices(rows.where(~valid), ref, "building_id", ["INDEX"]).select("INDEX", "building_id", "Latitude", "Longitude")
 
 
 # ---- sampling ----------------------------------------------------------------

@@ -19,6 +19,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from civiclean.operators.skew import join_in_slices
 from civiclean.session import materialize
 from civiclean.plans.violations import EARTH_RADIUS_M, building_points, incident_points, violation_latest_state
 
@@ -35,7 +36,8 @@ def violation_area_risk_score(spark: SparkSession, root: str, area_m: float = AR
     deg = math.degrees(area_m / EARTH_RADIUS_M)
     buildings = _area(building_points(spark, root), deg)
     state = violation_latest_state(spark, root).where(F.col("building_id").isNotNull())
-    housing = (state.join(buildings.select("building_id", "area_y", "area_x", "lat", "lon"), "building_id")
+    placed = join_in_slices(state, buildings.select("building_id", "area_y", "area_x", "lat", "lon"), "building_id", ["violation_id"])
+    housing = (placed
                .groupBy("area_y", "area_x").agg(
                    F.count_distinct("building_id").alias("n_buildings"),
                    F.count_if(F.col("violation_status") == 1).alias("n_open_violations"),

@@ -153,8 +153,9 @@ def start_snapshot_lateness(housing: DataFrame, shooting: DataFrame, out: str, l
     """Running on-time and late line counts per dataset and snapshot; late lines appended aside."""
     lines = _tagged(housing, shooting, ["line_id", "file_name", "line_no", "line", "arrived_at"])
     lines = lines.withColumn("snapshot_date", snapshot_date("file_name")).where(F.col("snapshot_date").isNotNull())
-    seconds = F.unix_timestamp("arrived_at") - F.unix_date("snapshot_date").cast("long") * 86400
-    lines = lines.withColumn("late", seconds > late_after_days * 86400)
+    day = 86_400_000_000
+    waited = F.unix_micros("arrived_at") - F.unix_date("snapshot_date").cast("long") * day
+    lines = lines.withColumn("late", waited > late_after_days * day)
     counts = lines.groupBy("dataset", "snapshot_date").agg(
         F.count_if(~F.col("late")).alias("n_on_time"), F.count_if("late").alias("n_late"))
     late = lines.where("late").drop("late")
