@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.llm.shingles import word_hashes
-from civiclean.llm.subwords import SubwordEncoder, read_tokenizer
+from civiclean.llm.subwords import SubwordEncoder, read_tokenizer, shared_encoder
 from civiclean.llm.text import document_key, read
 
 WINDOW = 2048
@@ -128,14 +128,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     held[cells.cell] = cells.n
     rarity = np.log1p((n_docs - held[:-1] + 0.5) / (held[:-1] + 0.5)).astype(np.float32)
     mean_words = max(1.0, held[-1] / max(1, n_docs))
-    encoders: list[SubwordEncoder] = []
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        if not encoders:
-            encoders.append(SubwordEncoder(tokenizer))
         shard = shard.sort_values("key", kind="stable")
         texts, doc_ids = shard.text.tolist(), shard.doc_id.to_numpy()
-        pieces = pack_shard(texts, encoders[0], ShardIndex(texts, rarity, mean_words), window)
+        pieces = pack_shard(texts, shared_encoder(tokenizer), ShardIndex(texts, rarity, mean_words), window)
         first = int(shard.shard.iloc[0]) << 32
         return pd.DataFrame([(doc_ids[d], start, len(ids), ids.tobytes(), total, first + number, offset)
                              for d, start, ids, total, number, offset in pieces],

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 _BYTE_VALUES = np.random.default_rng(5).integers(1, 2**63, 256, np.uint64) | np.uint64(1)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+_BYTE_VALUES[_IS_SPACE] = 0
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -19,20 +23,21 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash for each word, in order. A-Z count as a-z; words are runs of anything but ASCII white space."""
     data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
-    inside = np.concatenate([[False], ~_IS_SPACE[data], [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    space = np.concatenate([[True], _IS_SPACE[data], [True]])
+    starts = np.flatnonzero(space[:-1] > space[1:])
     if not len(starts):
         return np.empty(0, np.uint64)
-    # Sum of byte values times powers of the base, counted from the start of the word.
-    place = np.arange(len(data)) - np.repeat(np.append(starts, len(data)), np.diff(np.concatenate([[0], starts[1:], [len(data), len(data)]])))
-    powers = _powers(int((ends - starts).max()))
-    terms = np.where(inside[1:-1], _BYTE_VALUES[data] * powers[np.clip(place, 0, len(powers) - 1)], np.uint64(0))
-    return _mixed(np.add.reduceat(terms, starts))
+    # Byte values times powers of the base by place in the text. Dividing by the power at its start frees a word from its place.
+    powers, inverses = _powers(max(16, len(data).bit_length()))
+    return _mixed(np.add.reduceat(_BYTE_VALUES[data] * powers[:len(data)], starts) * inverses[starts])
 
 
-def _powers(count: int) -> np.ndarray:
-    return np.cumprod(np.concatenate([[np.uint64(1)], np.full(count, _BASE)]), dtype=np.uint64)
+@lru_cache(4)
+def _powers(bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first ``2 ** bits`` powers of the base, and those of its inverse."""
+    first, second = (np.cumprod(np.concatenate([[np.uint64(1)], np.full((1 << bits) - 1, base)]), dtype=np.uint64)
+                     for base in (_BASE, _BASE_INVERSE))
+    return first, second
 
 
 def shingle_set(text: str | None, n: int) -> np.ndarray:

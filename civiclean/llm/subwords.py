@@ -3,13 +3,20 @@
 from __future__ import annotations
 
 import os
+import re
 from array import array
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_WORDS = 400_000
+MAX_PIECES = 1 << 17
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
+# The tokenizer cuts words of these characters between letters, digits and the rest. Apostrophes and ``<`` have rules of their own.
+PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]*")
+PIECE = re.compile(f"[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -27,6 +34,9 @@ class SubwordEncoder(dict):
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        # Letters as the tokenizer's model spells them.
+        self.letters = str.maketrans({letter: self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in LETTERS})
+        self.encode_piece = lru_cache(MAX_PIECES)(self._encode_piece)
         self._clear()
 
     def _clear(self) -> None:
@@ -34,18 +44,23 @@ class SubwordEncoder(dict):
         self.ids, self.ends = array("I"), array("q", [0])
 
     def __missing__(self, word: bytes) -> int:
-        self.ids.extend(self._encode_word(word))
+        text = word.decode()
+        if PLAIN.fullmatch(text):
+            for piece in PIECE.findall(text.lower()):
+                self.ids.extend(self.encode_piece(piece))
+        else:
+            self.ids.extend(self._encode_any(text))
         self.ends.append(len(self.ids))
         self[word] = place = len(self.ends) - 2
         return place
 
-    def _encode_word(self, word: bytes) -> list[int]:
-        lower = word.lower()
-        if lower.isalpha():  # ASCII letters only: no splitting or normalising to do
-            return [token.id for token in self.tokenizer.model.tokenize(lower.decode())]
-        if lower[-1:] in b".,!" and lower[:-1].isalpha():
-            return self._encode_word(lower[:-1]) + self.tokenizer.encode(lower[-1:].decode(), add_special_tokens=False).ids
-        return self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+    def _encode_piece(self, piece: str) -> array:
+        if piece.isalpha():  # nothing to split or normalise
+            return array("I", [token.id for token in self.tokenizer.model.tokenize(piece.translate(self.letters))])
+        return self._encode_any(piece)
+
+    def _encode_any(self, text: str) -> array:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text without special tokens added; none for a null text."""
@@ -64,3 +79,9 @@ class SubwordEncoder(dict):
         lengths = ends[places + 1] - starts
         reached = np.cumsum(lengths)
         return ids[np.arange(reached[-1]) + np.repeat(starts - reached + lengths, lengths)], lengths
+
+
+@lru_cache(1)
+def shared_encoder(definition: str) -> SubwordEncoder:
+    """The encoder of this process, so that the words it knows serve all tasks that run here."""
+    return SubwordEncoder(definition)
