@@ -45,7 +45,9 @@ class SubwordEncoder(dict):
 
     def __missing__(self, word: bytes) -> int:
         text = word.decode()
-        if PLAIN.fullmatch(text):
+        if word.isalpha():
+            self.ids.extend(self.encode_piece(text.lower()))
+        elif PLAIN.fullmatch(text):
             for piece in PIECE.findall(text.lower()):
                 self.ids.extend(self.encode_piece(piece))
         else:
@@ -70,7 +72,9 @@ class SubwordEncoder(dict):
         """The ids of a text, and how many each of its words has."""
         if len(self) > MAX_WORDS:
             self._clear()
-        words = (text or "").encode().split()
+        data = (text or "").encode()
+        # Case makes no difference but in the marks of special tokens, such as ``<|endoftext|>``.
+        words = (data if b"<|" in data else data.lower()).split()
         if not words:
             return np.empty(0, np.uint32), np.empty(0, np.int64)
         places = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
