@@ -12,7 +12,7 @@ two passes so both see the same ranges, even if an executor is lost.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from civiclean.session import materialize
@@ -45,3 +45,11 @@ def dense_index(df: DataFrame, order_by: str | list[str], index_col: str = "INDE
     numbered = ranged.join(F.broadcast(offsets), _BLOCK)
     out_cols = [c for c in df.columns if c != index_col]
     return numbered.select((F.col(_OFFSET) + F.col(_LOCAL) + 1).alias(index_col), *out_cols)
+
+
+def indexes_where(df: DataFrame, test: Column, order_by: str) -> DataFrame:
+    """``INDEX`` of the rows that pass ``test``, in the numbering of all rows by ``order_by``.
+
+    Only the order key and the test's outcome are sorted and written, not whole rows.
+    """
+    return dense_index(df.select(order_by, test.alias("_passes")), order_by).where("_passes").select("INDEX")

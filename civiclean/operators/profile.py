@@ -50,17 +50,21 @@ def date_range(df: DataFrame, date_text: Column) -> DataFrame:
     return df.agg(F.min(d).alias("FirstDate"), F.max(d).alias("LastDate"))
 
 
-def missing_coordinates(df: DataFrame, lat_pos: int, lon_pos: int, max_fields: int,
-                        tokens: tuple[str, ...], keep: tuple[str, ...] = ("INDEX",)) -> DataFrame:
-    """Row numbers of lines that end too soon or lack a coordinate.
+def lacks_coordinates(lat_pos: int, lon_pos: int, max_fields: int, tokens: tuple[str, ...]) -> Column:
+    """Whether a split line ends too soon or lacks a coordinate.
 
     ``max_fields`` is compared with the field count after trailing empty
     fields are dropped.
     """
     lat = field(F.col("fields"), lat_pos)
     lon = field(F.col("fields"), lon_pos)
-    test = (F.col("n_trimmed") <= max_fields) | is_missing(lat, tokens) | is_missing(lon, tokens)
-    return df.where(test).select(*keep)
+    return (F.col("n_trimmed") <= max_fields) | is_missing(lat, tokens) | is_missing(lon, tokens)
+
+
+def missing_coordinates(df: DataFrame, lat_pos: int, lon_pos: int, max_fields: int,
+                        tokens: tuple[str, ...], keep: tuple[str, ...] = ("INDEX",)) -> DataFrame:
+    """Row numbers of the lines for which ``lacks_coordinates`` holds."""
+    return df.where(lacks_coordinates(lat_pos, lon_pos, max_fields, tokens)).select(*keep)
 
 
 def distinct_values(df: DataFrame, pos: int, min_fields: int) -> DataFrame:

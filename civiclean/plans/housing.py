@@ -16,7 +16,7 @@ from civiclean.functions.text import field
 from civiclean.operators import profile as prof
 from civiclean.operators.clean import clean_rows, duplicate_groups
 from civiclean.operators.fields import with_fields
-from civiclean.operators.indexing import dense_index
+from civiclean.operators.indexing import dense_index, indexes_where
 from civiclean.operators.repair import quote_histogram, quoted_lines, repair_quotes, repair_rejects
 from civiclean.plans import reports as rep
 from civiclean.plans.presets import CLEAN_HOUSING_COLUMNS, HOUSING
@@ -123,8 +123,8 @@ def housing_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 def housing_missing_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Row numbers of lines lacking a coordinate or ending before the fields after them."""
-    fields = with_fields(prepare_housing(spark, root), quoted=False)
-    return missing_coordinates_of(fields)
+    test = prof.lacks_coordinates(P.lat_pos, P.lon_pos, P.coords_max_fields, P.coords_tokens)
+    return indexes_where(fields_unindexed(housing_lines(spark, root)), test, "line_id")
 
 
 def housing_status_values(spark: SparkSession, root: str) -> DataFrame:

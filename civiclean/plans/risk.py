@@ -1,6 +1,6 @@
 """Area risk: how far housing conditions in an area predict shootings there.
 
-Areas are square grid cells of about ``AREA_M`` metres. Every building
+Areas are grid cells ``AREA_M`` metres high and narrower towards the poles. Every building
 sits at its most common coordinate pair and brings its current
 violations (one row per violation, from the latest snapshot); every
 shooting incident sits at its most common coordinate pair. Per area the
@@ -44,9 +44,12 @@ def violation_area_risk_score(spark: SparkSession, root: str, area_m: float = AR
                    F.avg(F.when(F.col("severity") >= 0, F.col("severity"))).alias("mean_severity"),
                    F.avg("lat").alias("center_lat"), F.avg("lon").alias("center_lon")))
     shootings = (_area(incident_points(spark, root), deg)
-                 .groupBy("area_y", "area_x").agg(F.count(F.lit(1)).alias("n_incidents")))
-    areas = (housing.join(shootings, ["area_y", "area_x"], "left")
-             .withColumn("n_incidents", F.coalesce("n_incidents", F.lit(0))))
+                 .groupBy("area_y", "area_x").agg(
+                     F.count(F.lit(1)).alias("n_incidents"), F.avg("lat").alias("incident_lat"), F.avg("lon").alias("incident_lon")))
+    # An area with incidents alone counts too, with no violations.
+    areas = housing.join(shootings, ["area_y", "area_x"], "full").withColumns({
+        "center_lat": F.coalesce("center_lat", "incident_lat"), "center_lon": F.coalesce("center_lon", "incident_lon")})
+    areas = areas.drop("incident_lat", "incident_lon").fillna(0, ["n_buildings", "n_open_violations", "n_incidents"])
     # One row per area, read by both the fit and the scoring: written once.
     areas = materialize(areas, "risk-areas")
     x, y = F.col("n_open_violations").cast("double"), F.col("n_incidents").cast("double")

@@ -16,7 +16,7 @@ from civiclean.functions.text import field
 from civiclean.operators import profile as prof
 from civiclean.operators.clean import clean_rows
 from civiclean.operators.fields import with_fields
-from civiclean.operators.indexing import dense_index
+from civiclean.operators.indexing import dense_index, indexes_where
 from civiclean.operators.repair import is_shooting_header
 from civiclean.plans import reports as rep
 from civiclean.plans.presets import CLEAN_SHOOTING_COLUMNS, SHOOTING
@@ -105,8 +105,8 @@ def shooting_date_range(spark: SparkSession, root: str) -> DataFrame:
 
 def shooting_missing_coordinates(spark: SparkSession, root: str) -> DataFrame:
     """Row numbers of lines with a blank or absent latitude or longitude."""
-    fields = with_fields(index_shooting_lines(spark, root), quoted=True)
-    return missing_coordinates_of(fields)
+    test = prof.lacks_coordinates(P.lat_pos, P.lon_pos, P.coords_max_fields, P.coords_tokens)
+    return indexes_where(fields_unindexed(shooting_lines(spark, root)), test, "line_id")
 
 
 def profile_shooting(spark: SparkSession, root: str) -> DataFrame:

@@ -253,6 +253,7 @@ def test_hotspots_and_risk_cover_the_incidents(spark, sf0001):
     mean_pred = sum(r.predicted_incidents for r in areas) / len(areas)
     mean_obs = sum(r.n_incidents for r in areas) / len(areas)
     assert mean_pred == pytest.approx(mean_obs)
+    assert sum(r.n_incidents for r in areas) == risk.incident_points(spark, sf0001).count()
 
 
 def test_null_rate_selection_and_shooting_window(spark, sf0001):
