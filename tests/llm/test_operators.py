@@ -108,6 +108,20 @@ def test_page_text_leaves_out_what_surrounds_the_article():
     assert templates.main_text(None, set(), set()) == ""
 
 
+def extracted(spark, pages: list[str]) -> list[str]:
+    rows = [(i, f"https://site.example/{i}", html) for i, html in enumerate(pages)]
+    found = templates.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    return [row.text for row in sorted(found, key=lambda row: row.page_id)]
+
+
+def test_template_of_a_host_tells_its_articles(spark):
+    pages = [f"""<body><div class="top"><a href=/>Home</a> <a href=/all>All</a></div><div class="box">Written by hand since 1990</div>
+        <div class="story"><h1>Story {i}</h1><p>{prose(i)}</p><div class="box-{'abcdef'[i]}">Tell a friend</div></div>
+        <div class="more"><article><a href=/{i}>Next {i}</a><p>Teaser {i}</p></article></div></body>""" for i in range(6)]
+    assert extracted(spark, pages) == [f"Story {i}\n{' '.join(prose(i).split())}" for i in range(6)]
+    assert extracted(spark, pages[:1] * 4)[0].startswith("Written by hand since 1990\nStory 0")
+
+
 def test_line_field_tells_shouting_from_prose():
     good, bad = [prose(i) for i in range(40)], [prose(i).upper().replace(" ", "!! ") for i in range(40)]
     tables = [line_quality.line_traits(text)[0] for text in good + bad]
