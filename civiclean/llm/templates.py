@@ -9,7 +9,7 @@ after page and are no part of an article. Containers that come and go between
 pages belong to the slot around them.
 
 Slots whose text is mostly links don't hold an article. Names such as "comments"
-mark others.
+decide only where there is enough text without the containers they mark.
 """
 
 from __future__ import annotations
@@ -43,8 +43,14 @@ ASIDE = set("""
     """.split())
 # These count only outside an article, which can have a heading of its own.
 PAGE_HEAD = {"header", "masthead", "topbar"}
+# Elements that no name sets aside, and elements that are never an article whatever they hold.
+WHOLE = {"html", "body"} | ARTICLE
+NEVER = {"nav", "footer", "aside", "menu", "dialog"}
 # A text that fewer pages have may be an article published twice.
 REPEATED_ON = 3
+# A name is wrong if the marked container has more than this many times the text that is left without it. Where only the
+# page at hand shows the container, the name counts for less.
+DOUBT, DOUBT_ON_ONE_PAGE = 10, 1
 
 _TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)([^>]*)>|<[/!?a-zA-Z][^>]*(?:>|\Z)",
                     re.DOTALL | re.IGNORECASE)
@@ -100,10 +106,14 @@ def _marks(path: str) -> tuple[str, ...]:
         return ()
     tag, *names = path.rpartition(">")[2].split(".")
     words = {tag, *names}
-    marked = words & ASIDE or words & PAGE_HEAD and not _in_article(path) and not _in_main(path)
+    marked = tag not in WHOLE and (words & ASIDE or words & PAGE_HEAD and not _in_article(path) and not _in_main(path))
     return (*_marks(_above(path)), path) if marked else _marks(_above(path))
 
 
+def _never(path: str) -> bool:
+    return path.rpartition(">")[2].split(".")[0] in NEVER
+
+
 def read_page(html: str | None) -> tuple[list[Block], Counter[str]]:
     """The blocks of a page in order, and how often each container path opens. A page that breaks off ends there."""
     html = html or ""
@@ -180,9 +190,27 @@ def _nearest(path: str, slots: Set[str] | Mapping[str, object]) -> str:
     return path
 
 
-def _set_aside(text: Iterable[str], judged: Set[str]) -> set[str]:
-    """The paths in ``text`` that lie in containers marked by name. ``judged`` are containers whose names don't count."""
-    return {path for path in text if any(mark not in judged for mark in _marks(path))}
+def _set_aside(text: Mapping[str, int], judged: Set[str], doubt: float) -> set[str]:
+    """The paths in ``text`` (characters by path) that lie in containers marked by name, where the text bears the names out.
+
+    If next to nothing is left without a marked container, its name is wrong. ``judged`` are containers whose names don't count.
+    """
+    marks = {path: [mark for mark in _marks(path) if mark not in judged] for path in text}
+    aside = {path for path, found in marks.items() if any(map(_never, found))}
+    wrong = set()
+    while True:
+        left, held = 0, Counter()
+        for path, found in marks.items():
+            if path not in aside:
+                mark = next((mark for mark in found if mark not in wrong), None)
+                if mark is None:
+                    left += text[path]
+                else:
+                    held[mark] += text[path]
+        largest = max(held, key=held.__getitem__, default=None)
+        if largest is None or held[largest] <= doubt * left:
+            return aside | {path for path, found in marks.items() if any(mark not in wrong for mark in found)}
+        wrong.add(largest)
 
 
 def judge_slots(slots: Iterable[_Slot], repeated: Iterable[_Slot], n_pages: int) -> tuple[set[str], set[str]]:
@@ -205,7 +233,7 @@ def judge_slots(slots: Iterable[_Slot], repeated: Iterable[_Slot], n_pages: int)
     linked = {path for path in chars if 2 * links[path] > chars[path] and (n_pages >= REPEATED_ON or not (_in_article(path) or _in_main(path)))}
     for text in repeated:
         take_out(text.path, text)
-    aside = linked | _set_aside({path: max(0, n) for path, n in chars.items() if path not in linked}, set())
+    aside = linked | _set_aside({path: max(0, n) for path, n in chars.items() if path not in linked}, set(), DOUBT)
     return aside, set(chars) - aside
 
 
@@ -224,7 +252,7 @@ def main_text(html: str | None, aside_slots: Set[str], text_slots: Set[str], rep
     text = Counter()
     for block in blocks:
         text[block.path] += len(block.text) - block.link_chars
-    aside = _set_aside(text, slots)
+    aside = _set_aside(text, slots, DOUBT_ON_ONE_PAGE)
     blocks = [block for block in blocks if block.path not in aside]
     size = lambda some: sum(len(block.text) - block.link_chars for block in some)
     # Articles can be the text of a page or teasers beside it.

@@ -122,6 +122,14 @@ def test_template_of_a_host_tells_its_articles(spark):
     assert extracted(spark, pages[:1] * 4)[0].startswith("Written by hand since 1990\nStory 0")
 
 
+def test_names_alone_set_no_article_aside(spark):
+    pages = [f"""<body class="no-sidebar"><div class="page social-on"><article class="post comments-open"><p>{prose(i)}</p></article>
+        <div class="comments"><p>Comment {i}</p></div></div></body>""" for i in range(4)]
+    want = [" ".join(prose(i).split()) for i in range(4)]
+    assert extracted(spark, pages) == want
+    assert extracted(spark, pages[:1]) == want[:1]
+
+
 def test_line_field_tells_shouting_from_prose():
     good, bad = [prose(i) for i in range(40)], [prose(i).upper().replace(" ", "!! ") for i in range(40)]
     tables = [line_quality.line_traits(text)[0] for text in good + bad]
