@@ -296,16 +296,18 @@ def _judge_hosts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def host_templates(pages: DataFrame) -> DataFrame:
     """``host, aside_slots, text_slots, repeated``: the template of each host, as ``main_text`` takes it.
 
-    ``pages`` has ``page`` (a number), ``host`` and ``html``.
+    ``pages`` has ``page`` (a number), ``host`` and ``html``. Tokens are counted host by host, and only those on at least half
+    of the pages come together, of which there are at most twice as many as on a page.
     """
     found = pages.mapInPandas(_tokens, "page long, host string, token long, is_text boolean, path string, n long, chars long, link_chars long")
     counted = found.groupBy("host", "token", "is_text").agg(
         F.count(F.lit(1)).alias("n_pages"), F.bit_xor(F.xxhash64("page", "n")).alias("occurrence"), F.min("path").alias("path"),
         F.sum("chars").alias("chars"), F.sum("link_chars").alias("link_chars"))
     tokens = materialize(counted.where(~F.col("is_text") | (F.col("n_pages") >= REPEATED_ON)), "page-tokens")
-    hosts = tokens.groupBy("host").agg(F.max("n_pages").alias("all_pages"), F.collect_list(
-        F.struct("token", "is_text", "occurrence", "path", "chars", "link_chars", "n_pages")).alias("tokens"))
-    hosts = hosts.withColumn("tokens", F.filter("tokens", lambda token: 2 * token.n_pages >= F.col("all_pages")))
+    sizes = tokens.where("path = '' and not is_text").select("host", F.col("n_pages").alias("all_pages"))
+    template = join_in_slices(tokens, sizes, "host", ["token"]).where("2 * n_pages >= all_pages")
+    hosts = template.groupBy("host").agg(F.first("all_pages").alias("all_pages"), F.collect_list(
+        F.struct("token", "is_text", "occurrence", "path", "chars", "link_chars")).alias("tokens"))
     return hosts.mapInPandas(_judge_hosts, "host string, aside_slots array<string>, text_slots array<string>, repeated array<long>")
 
 

@@ -130,6 +130,12 @@ def test_names_alone_set_no_article_aside(spark):
     assert extracted(spark, pages[:1]) == want[:1]
 
 
+def test_only_shared_containers_make_a_template(spark):
+    pages = [(i, "site.example", f"<body><section id={'how-to-' + WORDS[i]}><p>{prose(i)}</p></section></body>") for i in range(20)]
+    host = templates.host_templates(spark.createDataFrame(pages, "page long, host string, html string"))
+    assert [sorted(row.aside_slots + row.text_slots) for row in host.collect()] == [["", ">body"]]
+
+
 def test_line_field_tells_shouting_from_prose():
     good, bad = [prose(i) for i in range(40)], [prose(i).upper().replace(" ", "!! ") for i in range(40)]
     tables = [line_quality.line_traits(text)[0] for text in good + bad]
