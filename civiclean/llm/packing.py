@@ -2,7 +2,8 @@
 
 A window starts with a seed document and goes on with its best BM25 matches
 among the documents not used yet. Whatever a window can't hold opens the next
-one, so windows are full. The inverted index is sharded: a task indexes the
+one, so windows are full. Windows are numbered by the place of their seed in the
+table, which keeps the order of training, and hold no document twice. The inverted index is sharded: a task indexes the
 documents of one shard and packs them. Document frequencies and the mean length
 come from the whole corpus. They are counted by word hash in a table of fixed
 size, so a word's frequency can only be overrated by a word that shares its cell.
@@ -10,7 +11,8 @@ size, so a word's frequency can only be overrated by a word that shares its cell
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Set
 from math import ceil
 
 import numpy as np
@@ -20,12 +22,14 @@ from pyspark.sql import functions as F
 
 from civiclean.llm.shingles import word_hashes
 from civiclean.llm.subwords import SubwordEncoder, read_tokenizer, shared_encoder
-from civiclean.llm.text import document_key, read
+from civiclean.llm.text import read, with_position
 
 WINDOW = 2048
 END_ID = 1
 SHARD_BYTES = 8 << 20
 CELLS = 1 << 17
+# Bits of a window's number that count the windows of one seed; a text can't fill more.
+SEED_BITS = 20
 # A seed is looked up by its most telling words.
 QUERY_WORDS = 24
 SATURATION, LENGTH_PART = 1.2, 0.75
@@ -48,7 +52,7 @@ def _cell_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 class ShardIndex:
     """An inverted index of the texts of one shard that hands out each document once."""
 
-    def __init__(self, texts: list[str | None], rarity: np.ndarray, mean_words: float):
+    def __init__(self, texts: list[str | None], doc_ids: list[int | None], rarity: np.ndarray, mean_words: float):
         found = [np.unique(word_hashes(text), return_counts=True) for text in texts]
         sizes = np.array([counts.sum() for _, counts in found])
         words = np.concatenate([words for words, _ in found])
@@ -65,52 +69,78 @@ class ShardIndex:
         by_term = np.argsort(terms, kind="stable")
         self.docs, self.scores = docs[by_term], scores[by_term]
         self.ends = np.searchsorted(terms[by_term], np.arange(len(held) + 1))
+        # Texts without words, and those of no known document, aren't copies of each other.
+        same = defaultdict(list)
+        names = [(doc_id, text) if size and doc_id is not None else place for place, (doc_id, text, size) in enumerate(zip(doc_ids, texts, sizes, strict=True))]
+        for place, name in enumerate(names):
+            same[name].append(place)
+        self.copies = [same[name] for name in names]
         self.unused = np.ones(len(texts))
         self.next = 0
 
-    def take_like(self, seed: int) -> int | None:
-        """The best unused match of ``seed``, else the first unused document, else None."""
+    def take_like(self, seed: int, held: list[int]) -> int | None:
+        """The best unused match of ``seed``, else the first unused document, else None; never a copy of one in ``held``."""
+        barred = np.concatenate([self.copies[document] for document in held])
         spans = [slice(self.ends[term], self.ends[term + 1]) for term in self.queries[seed]]
         if spans:
             found = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.scores[s] for s in spans]),
                                 len(self.unused)) * self.unused
+            found[barred] = 0
             best = int(np.argmax(found))
             if found[best] > 0:
                 self.unused[best] = 0
                 return best
-        return self.take_first()
+        return self.take_first(set(barred.tolist()))
 
-    def take_first(self) -> int | None:
+    def take_first(self, barred: Set[int] = frozenset()) -> int | None:
         while self.next < len(self.unused) and not self.unused[self.next]:
             self.next += 1
-        if self.next == len(self.unused):
-            return None
-        self.unused[self.next] = 0
-        return self.next
-
-
-def _window_sizes(total: int, window: int) -> Iterator[int]:
-    """Full windows, then the rest in powers of two, which need no padding."""
-    yield from [window] * (total // window)
-    rest = total % window
-    while rest:
-        size = 1 << (rest.bit_length() - 1)
-        yield size
-        rest -= size
+        for document in range(self.next, len(self.unused)):
+            if self.unused[document] and document not in barred:
+                self.unused[document] = 0
+                return document
+        return None
+
+
+def _in_powers_of_two(pieces: list[tuple[int, int, np.ndarray]], total: int) -> Iterator[list[tuple[int, int, np.ndarray]]]:
+    """Pieces ``(document, start, ids)`` of ``total`` ids cut into windows that need no padding."""
+    while total:
+        size = 1 << (total.bit_length() - 1)
+        total -= size
+        window = []
+        while size:
+            document, start, ids = pieces.pop(0)
+            window.append((document, start, ids[:size]))
+            if len(ids) > size:
+                pieces.insert(0, (document, start + size, ids[size:]))
+            size -= len(window[-1][2])
+        yield window
 
 
 def pack_shard(texts: list[str | None], encoder: SubwordEncoder, index: ShardIndex, window: int) -> Iterator[tuple]:
-    """Pieces ``(document, start, ids, document length, window number, offset)`` of all texts of a shard."""
+    """Pieces ``(document, start, ids, document length, seed, window number, offset)`` of all texts of a shard.
+
+    ``seed`` is the document that a window starts with. Windows of one seed are numbered from 0.
+    """
     ids = [np.append(encoder.encode(text), np.uint32(END_ID)) for text in texts]
+    numbers = Counter()
     document, start = index.take_first(), 0
-    for number, size in enumerate(_window_sizes(sum(map(len, ids)), window)):
-        offset, seed = 0, document
-        while offset < size:
-            piece = ids[document][start:start + size - offset]
-            yield document, start, piece, len(ids[document]), number, offset
-            offset, start = offset + len(piece), start + len(piece)
+    while document is not None:
+        seed, filled, pieces = document, 0, []
+        while document is not None and filled < window:
+            piece = ids[document][start:start + window - filled]
+            pieces.append((document, start, piece))
+            filled, start = filled + len(piece), start + len(piece)
             if start == len(ids[document]):
-                document, start = index.take_like(seed), 0
+                document, start = index.take_like(seed, [held for held, _, _ in pieces]), 0
+        if document is None:
+            document = index.take_first()
+        for part in _in_powers_of_two(pieces, filled):
+            first, offset = part[0][0], 0
+            for held, at, piece in part:
+                yield held, at, piece, len(ids[held]), first, numbers[first], offset
+                offset += len(piece)
+            numbers[first] += 1
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -118,8 +148,10 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
 
     ``tokenizer`` is a definition as ``read_tokenizer`` gives it. A document's tokens are its subword ids and an end
     token; null and empty texts have the end token alone. ``ids`` holds a piece's ids as little-endian 32-bit numbers,
-    ``start`` its place in the document, ``offset`` its place in the window ``sequence_id``. At the end of a shard, of
-    about ``shard_bytes`` of text, come shorter windows whose sizes are powers of two. The window size must be one too.
+    ``start`` its place in the document, ``offset`` its place in the window ``sequence_id``. Windows in the order of their
+    numbers start with documents in the order in which ``docs`` was written. A shard, of about ``shard_bytes`` of text, ends
+    with shorter windows whose sizes are powers of two, as do copies that nothing else is left to go with. The window size
+    must be a power of two as well.
     """
     size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
     n_docs, n_shards = size[0], ceil((size[1] or 1) / shard_bytes)
@@ -130,16 +162,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     mean_words = max(1.0, held[-1] / max(1, n_docs))
 
     def pack(shard: pd.DataFrame) -> pd.DataFrame:
-        shard = shard.sort_values("key", kind="stable")
-        texts, doc_ids = shard.text.tolist(), shard.doc_id.to_numpy()
-        pieces = pack_shard(texts, shared_encoder(tokenizer), ShardIndex(texts, rarity, mean_words), window)
-        first = int(shard.shard.iloc[0]) << 32
-        return pd.DataFrame([(doc_ids[d], start, len(ids), ids.tobytes(), total, first + number, offset)
-                             for d, start, ids, total, number, offset in pieces],
+        shard = shard.sort_values("position")
+        texts, positions = shard.text.tolist(), shard.position.tolist()
+        doc_ids = [None if pd.isna(doc_id) else int(doc_id) for doc_id in shard.doc_id]
+        pieces = pack_shard(texts, shared_encoder(tokenizer), ShardIndex(texts, doc_ids, rarity, mean_words), window)
+        return pd.DataFrame([(doc_ids[d], start, len(ids), ids.tobytes(), total, (positions[seed] << SEED_BITS) + number, offset)
+                             for d, start, ids, total, seed, number, offset in pieces],
                             columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]).astype({"doc_id": "Int64"})
 
-    key = document_key()
-    return docs.select("doc_id", "text", key.alias("key"), F.pmod(key, F.lit(n_shards)).alias("shard")).groupBy("shard").applyInPandas(pack, PIECES)
+    placed = with_position(docs).select("doc_id", "text", "position", F.pmod(F.xxhash64("position"), F.lit(n_shards)).alias("shard"))
+    return placed.groupBy("shard").applyInPandas(pack, PIECES)
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:

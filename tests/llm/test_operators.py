@@ -100,6 +100,16 @@ def test_windows_hold_every_id_once(docs):
     assert all(n & (n - 1) == 0 and n <= 64 for n in windows.values())
 
 
+def test_windows_keep_the_written_order_and_copies_apart(spark, tmp_tables):
+    rows = [(i % 60, prose(i % 60, 20 + i % 60)) for i in range(120)]
+    spark.createDataFrame(rows, "doc_id long, text string").repartitionByRange(3, "doc_id").sortWithinPartitions("doc_id").write.parquet(f"{tmp_tables}/t")
+    pieces = packing.pack_documents(spark.read.parquet(f"{tmp_tables}/t"), subwords.read_tokenizer(), window=512, shard_bytes=20_000).collect()
+    seeds = [r.doc_id for r in sorted(pieces, key=lambda r: r.sequence_id) if r.offset == 0]
+    assert len(seeds) > 20 and seeds == sorted(seeds)
+    assert max(Counter((r.sequence_id, r.doc_id) for r in pieces).values()) == 1
+    assert sum(r.length for r in pieces) == sum(r.doc_tokens for r in pieces if r.start == 0)
+
+
 def test_page_text_leaves_out_what_surrounds_the_article():
     page = """<html><head><title>t</title></head><body><header>Top</header><nav><a href=/>Home</a></nav><div class="cookie-notice">OK?</div>
         <article><h1>Head &amp; line</h1><p>One<b>two</b><br>three<div class="ad">Buy</div><p>Last  one<script>var a="<p>";</script></article>
