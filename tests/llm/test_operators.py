@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from civiclean.llm import line_dedup, line_quality, mixing, neighbours, ngram_join, packing, quality_rules, sharding, subwords, templates
+from civiclean.llm import language_model, line_dedup, line_quality, mixing, neighbours, ngram_join, packing, quality_rules, sharding, subwords, templates
 
 SCHEMA = "doc_id long, text string, source string, key string, size string"
 rng = np.random.default_rng(1)
@@ -85,6 +85,21 @@ def test_near_copies_group_as_a_plain_comparison_says(spark):
     assert got == {i: (len(sets[i]), name[i]) for i in sets}
 
 
+def test_language_model_samples_rows_without_an_id_like_others(spark, monkeypatch):
+    class Drawn(Exception):
+        pass
+
+    def train(ids, lengths, n_ids):
+        raise Drawn(len(lengths))
+
+    monkeypatch.setattr(language_model, "train", train)
+    monkeypatch.setattr(language_model, "SAMPLE_DOCS", 40)
+    table = spark.createDataFrame([(None, prose(i % 400, 20)) for i in range(800)], "doc_id long, text string")
+    with pytest.raises(Drawn) as drawn:
+        language_model.score_texts(table, F.lit(True), subwords.read_tokenizer())
+    assert 15 < drawn.value.args[0] < 80
+
+
 def test_windows_hold_every_id_once(docs):
     tokenizer = subwords.read_tokenizer()
     encoder = subwords.SubwordEncoder(tokenizer)
