@@ -64,9 +64,11 @@ def _signatures(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
         np.add.at(sums, group, (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9))
         filled = np.bincount(group, minlength=n_groups) > 0
         # Groups without columns say nothing, unless a set has so many that linked sets might agree in no others.
-        if n_groups - filled.sum() >= spare:
+        # A linked set need not sign for its own empty groups, so these never count as shared.
+        empty = n_groups - int(filled.sum())
+        if empty >= spare:
             filled[:] = True
-        needed.append(spare - n_groups + int(filled.sum()))
+        needed.append(max(1, spare - empty))
         names = sums + np.arange(1, n_groups + 1, dtype=np.uint64) * np.uint64(0x94D049BB133111EB) + seed
         found.append(((names ^ (names >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93))[filled])
     return np.concatenate(found), min(needed)

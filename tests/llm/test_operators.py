@@ -85,6 +85,17 @@ def test_near_copies_group_as_a_plain_comparison_says(spark):
     assert got == {i: (len(sets[i]), name[i]) for i in sets}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_linked_short_sets_share_enough_signatures(percent):
+    draw = np.random.default_rng(3)
+    for _ in range(4000):
+        both = draw.integers(0, 1 << 63, draw.integers(4, 14)).astype(np.uint64)
+        part = both[:-1]
+        if 100 * len(part) >= percent * len(both):
+            (a, a_needs), (b, b_needs) = (ngram_join._signatures(np.sort(s), percent) for s in (part, both))
+            assert len(np.intersect1d(a, b)) >= max(a_needs, b_needs)
+
+
 def test_language_model_samples_rows_without_an_id_like_others(spark, monkeypatch):
     class Drawn(Exception):
         pass
