@@ -74,23 +74,22 @@ class ShardIndex:
         names = [(doc_id, text) if size and doc_id is not None else place for place, (doc_id, text, size) in enumerate(zip(doc_ids, texts, sizes, strict=True))]
         for place, name in enumerate(names):
             same[name].append(place)
-        self.copies = [same[name] for name in names]
+        self.copies = [same[name] if len(same[name]) > 1 else [] for name in names]
         self.unused = np.ones(len(texts))
         self.next = 0
 
-    def take_like(self, seed: int, held: list[int]) -> int | None:
-        """The best unused match of ``seed``, else the first unused document, else None; never a copy of one in ``held``."""
-        barred = np.concatenate([self.copies[document] for document in held])
+    def take_like(self, seed: int, barred: Set[int]) -> int | None:
+        """The best unused match of ``seed``, else the first unused document, else None; never one of ``barred``."""
         spans = [slice(self.ends[term], self.ends[term + 1]) for term in self.queries[seed]]
         if spans:
             found = np.bincount(np.concatenate([self.docs[s] for s in spans]), np.concatenate([self.scores[s] for s in spans]),
                                 len(self.unused)) * self.unused
-            found[barred] = 0
+            found[np.fromiter(barred, np.int64, len(barred))] = 0
             best = int(np.argmax(found))
             if found[best] > 0:
                 self.unused[best] = 0
                 return best
-        return self.take_first(set(barred.tolist()))
+        return self.take_first(barred)
 
     def take_first(self, barred: Set[int] = frozenset()) -> int | None:
         while self.next < len(self.unused) and not self.unused[self.next]:
@@ -126,13 +125,14 @@ def pack_shard(texts: list[str | None], encoder: SubwordEncoder, index: ShardInd
     numbers = Counter()
     document, start = index.take_first(), 0
     while document is not None:
-        seed, filled, pieces = document, 0, []
+        seed, filled, pieces, barred = document, 0, [], set()
         while document is not None and filled < window:
             piece = ids[document][start:start + window - filled]
             pieces.append((document, start, piece))
+            barred.update(index.copies[document])
             filled, start = filled + len(piece), start + len(piece)
             if start == len(ids[document]):
-                document, start = index.take_like(seed, [held for held, _, _ in pieces]), 0
+                document, start = index.take_like(seed, barred), 0
         if document is None:
             document = index.take_first()
         for part in _in_powers_of_two(pieces, filled):
