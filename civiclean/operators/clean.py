@@ -46,14 +46,14 @@ def text_value(v: Column) -> Column:
     return F.when(is_missing(v), F.lit(NULL_TOKEN)).otherwise(strip_quotes_commas(v))
 
 
-def encoded_rows(df: DataFrame, spec: CleanSpec, fields_col: str = "fields") -> DataFrame:
-    """Rows wide enough, projected to the kept fields and encoded."""
+def encoded_rows(df: DataFrame, spec: CleanSpec, fields_col: str = "fields", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rows wide enough, projected to the kept fields and encoded, with the other columns named in ``keep``."""
     arr = F.col(fields_col)
     cols = []
     for c in spec.columns:
         v = field(arr, c.pos)
         cols.append((c.encoder(v) if c.encoder else text_value(v)).alias(c.name))
-    return df.where(F.size(arr) >= spec.min_fields).select(*cols)
+    return df.where(F.size(arr) >= spec.min_fields).select(*keep, *cols)
 
 
 def order_text(spec: CleanSpec) -> Column:
@@ -78,7 +78,11 @@ def clean_rows(df: DataFrame, spec: CleanSpec, fields_col: str = "fields", with_
     With ``with_order_text`` each row also carries ``_order_text``, the row
     as written before lowercasing, which orders the cleaned file.
     """
-    rows = encoded_rows(df, spec, fields_col)
+    return clean_encoded(encoded_rows(df, spec, fields_col), spec, with_order_text)
+
+
+def clean_encoded(rows: DataFrame, spec: CleanSpec, with_order_text: bool = False) -> DataFrame:
+    """``clean_rows`` for rows that are encoded already."""
     if spec.dedup:
         rows = rows.distinct()
     if with_order_text:

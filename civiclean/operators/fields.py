@@ -29,15 +29,19 @@ def split_fields(text: Column, quoted: bool) -> Column:
 def with_fields(df: DataFrame, quoted: bool, line_col: str = "line", index_col: str | None = "INDEX",
                 keep_line: bool = True) -> DataFrame:
     """Add ``fields`` (kept trailing empties), ``n_fields`` and ``n_trimmed``."""
-    text = indexed_text(line_col, index_col)
-    out = (df.withColumn("_text", text)
-           .select("*", evaluated_once(split_fields(F.col("_text"), quoted), "fields"))
-           .withColumn("n_fields", F.size("fields"))
-           .withColumn("n_trimmed", fields_without_trailing_empty(F.col("_text"), F.col("n_fields")).cast("int"))
-           .drop("_text"))
+    out = with_text_fields(df, indexed_text(line_col, index_col), quoted)
     return out if keep_line else out.drop(line_col)
 
 
+def with_text_fields(df: DataFrame, text: Column, quoted: bool) -> DataFrame:
+    """``with_fields`` for a text that holds the row number already."""
+    return (df.withColumn("_text", text)
+            .select("*", evaluated_once(split_fields(F.col("_text"), quoted), "fields"))
+            .withColumn("n_fields", F.size("fields"))
+            .withColumn("n_trimmed", fields_without_trailing_empty(F.col("_text"), F.col("n_fields")).cast("int"))
+            .drop("_text"))
+
+
 def with_raw_fields(df: DataFrame, quoted: bool, line_col: str = "line") -> DataFrame:
     """Fields of the line itself, numbered from 0 with no row number before them."""
     return (df.select("*", evaluated_once(split_fields(F.col(line_col), quoted), "fields"))

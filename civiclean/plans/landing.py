@@ -13,11 +13,14 @@ from pyspark.sql import functions as F
 
 from civiclean.functions import csvline
 from civiclean.functions.dates import snapshot_date
-from civiclean.functions.text import is_blank, strip_one_cr
+from civiclean.functions.text import NULL_TOKEN, is_blank, is_missing, strip_one_cr
 from civiclean.operators import profile as prof
+from civiclean.operators.clean import CleanSpec, clean_encoded, encoded_rows, finish
 from civiclean.operators.fields import with_fields
 from civiclean.plans import housing as H
-from civiclean.plans.presets import HOUSING, SHOOTING
+from civiclean.plans import shooting as S
+from civiclean.operators.repair import is_housing_header, is_shooting_header, quote_parts
+from civiclean.plans.presets import CLEAN_SHOOTING_COLUMNS, HOUSING, SHOOTING
 from civiclean.sources.landing import both_line_tables, export_files, housing_lines, shooting_lines
 from civiclean.sources.records import read_records
 
@@ -316,3 +319,58 @@ def housing_record_null_counts(spark: SparkSession, root: str) -> DataFrame:
                       for c in HOUSING.header_fields])
     return (good.select(F.inline(cells)).where("m")
             .groupBy("column_name").agg(F.count(F.lit(1)).alias("n_missing")))
+
+
+def cleaned_shooting_records(spark: SparkSession, root: str, with_order_text: bool = False) -> DataFrame:
+    """The shooting table cleaned by the rules of ``clean_shooting``, but from CSV records instead of split lines."""
+    text = lambda c: F.when(is_missing(c), F.lit(NULL_TOKEN)).otherwise(F.replace(c, F.lit(","), F.lit("")))
+    rows = read_shooting_records(spark, root).select(
+        *[(c.encoder or text)(F.col(c.name)).alias(c.name) for c in SHOOTING.clean.columns])
+    cleaned = clean_encoded(rows, SHOOTING.clean, with_order_text)
+    return cleaned.select(*CLEAN_SHOOTING_COLUMNS, *(["_order_text"] if with_order_text else []))
+
+
+def clean_shooting_records(spark: SparkSession, root: str) -> DataFrame:
+    """The shooting table cleaned from CSV records, whose quotes and broken lines can't shift columns."""
+    return cleaned_shooting_records(spark, root)
+
+
+def line_fates(lines: DataFrame, dropped: DataFrame, fields: DataFrame, spec: CleanSpec) -> DataFrame:
+    """``file_name, fate, n_lines``: where the lines of each file end on their way to a cleaned table.
+
+    ``dropped`` has ``file_name, fate`` of lines that are dropped before they are split, and ``fields`` the split lines.
+    Every step takes its lines from the fate that they would have had without it. A row's first line stands for all
+    its copies; it is the least of a grouping, so a row that very many lines share is never gathered.
+    """
+    def moves(rows: DataFrame, n: F.Column, taken: str, given: str) -> DataFrame:
+        counts = rows.groupBy("file_name").agg(n.alias("n"))
+        return counts.select("file_name", F.inline(F.array(*[
+            F.struct(F.lit(fate).alias("fate"), (sign * F.col("n")).alias("n")) for fate, sign in ((taken, -1), (given, 1))])))
+
+    every = F.count(F.lit(1))
+    names = [c.name for c in spec.columns]
+    encoded = encoded_rows(fields, spec, keep=("file_name", "line_id"))
+    firsts = (encoded.groupBy(*names).agg(F.min(F.struct("line_id", "file_name")).alias("first"))
+              .select("first.file_name", *names))
+    steps = [lines.groupBy("file_name").agg(every.alias("n")).select("file_name", F.lit("short").alias("fate"), "n"),
+             dropped.groupBy("file_name", "fate").agg(every.alias("n")),
+             dropped.groupBy("file_name").agg((-every).alias("n")).select("file_name", F.lit("short").alias("fate"), "n"),
+             moves(encoded, every, "short", "duplicate"), moves(firsts, every, "duplicate", "no_coordinates"),
+             moves(finish(firsts, spec), every, "no_coordinates", "kept")]
+    out = steps[0]
+    for step in steps[1:]:
+        out = out.unionByName(step)
+    return out.groupBy("file_name", "fate").agg(F.sum("n").alias("n_lines")).where("n_lines > 0")
+
+
+def cleaning_loss_by_file(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines of each file the cleaners keep, and which step loses the others."""
+    housing, shooting = housing_lines(spark, root), shooting_lines(spark, root)
+    fate = F.when(is_housing_header("line"), F.lit("header")).when(~quote_parts("line").isin(1, 3), F.lit("bad_quotes"))
+    losses = [
+        ("housing", housing, housing.select("file_name", fate.alias("fate")).where("fate is not null"), H.fields_unindexed(housing), HOUSING),
+        ("shooting", shooting, shooting.where(is_shooting_header("line")).select("file_name", F.lit("header").alias("fate")),
+         S.fields_unindexed(shooting), SHOOTING)]
+    found = [line_fates(lines, dropped, fields, preset.clean).select(F.lit(name).alias("dataset"), "file_name", "fate", "n_lines")
+             for name, lines, dropped, fields, preset in losses]
+    return found[0].unionByName(found[1])

@@ -3,26 +3,23 @@
 Each function runs a job and writes its result: text folders for line
 outputs, Parquet tables for quarantines and records, key/value report
 folders for profiles. Every writer refuses an existing target (Spark's
-default save mode), except the versioned current-violation table, which
-is merged into by adding a new version.
+default save mode), except the violation tables, which are merged into by
+adding a new version.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.errors import AnalysisException
 
 from civiclean.operators.fields import with_fields
 from civiclean.plans import housing as H
 from civiclean.plans import landing as L
 from civiclean.plans import shooting as S
-from civiclean.plans import violations as V
+from civiclean.plans.history import update_violation_tables
 from civiclean.plans.reports import union_reports, write_reports
 from civiclean.sinks.files import write_lines, write_single_file
-from civiclean.sources.landing import housing_lines
+from civiclean.sources.landing import export_files, housing_lines
 
 
 def _indexed_text() -> F.Column:
@@ -68,6 +65,11 @@ def write_cleaned_shooting(spark: SparkSession, root: str, out_dir: str) -> None
     write_single_file(S.write_cleaned_shooting_csv(spark, root), out_dir)
 
 
+def write_cleaned_shooting_records(spark: SparkSession, root: str, out_dir: str) -> None:
+    """The shooting table cleaned from CSV records as exactly one CSV file with one header line."""
+    write_single_file(S.csv_lines_of(L.cleaned_shooting_records(spark, root, with_order_text=True)), out_dir)
+
+
 def write_line_quarantine(spark: SparkSession, root: str, out_dir: str) -> None:
     """Lines of both exports whose CSV verdict is neither ok nor header, with the verdict."""
     L.quarantine(L.housing_line_validation(spark, root)).write.parquet(f"{out_dir}/housing")
@@ -82,39 +84,11 @@ def write_records(spark: SparkSession, root: str, out_dir: str) -> None:
         bad.write.parquet(f"{out_dir}/{name}_quarantine")
 
 
-_VERSION = re.compile(r"/version=(\d+)/")
-
-
-def _latest_version(spark: SparkSession, table_dir: str) -> int | None:
-    """Newest committed version of a versioned table, or None when there is none.
-
-    The version folders are read as one partitioned table; only committed
-    files are listed (a failed write leaves nothing outside its hidden
-    temporary folder), and listing them reads no data.
-    """
-    try:
-        files = spark.read.parquet(table_dir).inputFiles()
-    except AnalysisException:
-        return None
-    versions = [int(m.group(1)) for m in (_VERSION.search(f) for f in files) if m]
-    return max(versions) if versions else None
-
-
 def merge_violation_state(spark: SparkSession, root: str, table_dir: str) -> DataFrame:
-    """Merge this input's current violations into a versioned table keyed by violation_id.
+    """Merge this input's violations into the tables of ``table_dir`` and return the current record of each.
 
-    The table lives in ``<table_dir>/version=<n>``; a merge reads the newest
-    committed version, lets newer snapshots (then greater line_ids) replace
-    older rows, and commits the result as the next version, so readers never
-    see a half-written table and a rerun on the same input yields the same
-    rows. Returns the new version's rows.
+    See ``civiclean.plans.history``: newer snapshots replace older ones, files withdrawn since are taken back, and a
+    rerun on the same input writes nothing.
     """
-    updates = V.violation_latest_state(spark, root)
-    latest = _latest_version(spark, table_dir)
-    if latest is None:
-        merged = updates
-    else:
-        merged = V.merge_latest_state(spark.read.parquet(f"{table_dir}/version={latest}"), updates)
-    target = f"{table_dir}/version={0 if latest is None else latest + 1}"
-    merged.write.parquet(target)
-    return spark.read.parquet(target)
+    version = update_violation_tables(spark, housing_lines(spark, root), export_files(spark, root), table_dir)
+    return spark.read.parquet(f"{table_dir}/version={version}/current")

@@ -32,7 +32,7 @@ def test_violation_state_merge_is_versioned_and_idempotent(spark, sf0001, tmp_pa
     first = sorted(tuple(r) for r in outputs.merge_violation_state(spark, sf0001, table).collect())
     second = sorted(tuple(r) for r in outputs.merge_violation_state(spark, sf0001, table).collect())
     assert first == second == sorted(tuple(r) for r in V.violation_latest_state(spark, sf0001).collect())
-    assert sorted(os.listdir(table)) == ["version=0", "version=1"]
+    assert os.listdir(table) == ["version=0"]
 
 
 def test_command_line_runs_a_job_and_the_batch(spark, sf0001, tmp_path):
