@@ -40,10 +40,12 @@ def _words(text: Column) -> Column:
 def _buckets(text: Column, longest_run: int, buckets: int) -> Column:
     """The bucket of every run of 1 to ``longest_run`` words, repeats included."""
     words = _words(text)
-    runs = [words]
-    for n in range(2, longest_run + 1):
+
+    def runs_of(n: int) -> Column:
         starts = F.when(F.size(words) >= n, F.sequence(F.lit(1), F.size(words) - n + 1)).otherwise(F.array().cast("array<int>"))
-        runs.append(F.transform(starts, lambda i, n=n: F.array_join(F.slice(words, i, n), " ")))
+        return F.transform(starts, lambda start: F.array_join(F.slice(words, start, n), " "))
+
+    runs = [words] + [runs_of(n) for n in range(2, longest_run + 1)]
     return F.transform(F.concat(*runs), lambda run: F.pmod(F.crc32(run), F.lit(buckets)).cast("int"))
 
 

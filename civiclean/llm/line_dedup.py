@@ -6,8 +6,9 @@ the grams that start within as many words. Winnowing keeps the smallest gram of
 every window as a fingerprint. Two equal passages of ``2 * GRAM_WORDS`` words
 have a whole window in common, so they share a fingerprint for certain.
 
-Each fingerprint is joined with the first place in the corpus that has it, one
-partner, however many copies there are. From there the match grows line by
+Each fingerprint is matched with one other place, however many copies there are:
+the last place before it in its own document or, without any, the first in the
+corpus. So in a text of equal lines all matches are one line apart. From there the match grows line by
 line in both directions, and the later of the two runs goes. A line only goes
 if an earlier place keeps or kept the same line, so every line survives once.
 """
@@ -36,13 +37,17 @@ def _line_table(docs: DataFrame) -> DataFrame:
 
 
 def _fingerprints(lines: DataFrame, gram_words: int) -> DataFrame:
-    """``gram, place`` of the smallest gram of every window; a place sorts by document, then by line."""
+    """``gram, place, previous`` of the smallest gram of every window.
+
+    A place sorts by document, then by line. ``previous`` is the line of the place before it in its document.
+    """
     near = Window.partitionBy("key").orderBy("before").rangeBetween(0, gram_words - 1)
     gram = F.when(F.sum("words").over(near) >= gram_words, F.xxhash64(F.collect_list("hash").over(near)))
     place = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key", "seq")
     grams = lines.select("key", "before", gram.alias("gram"), place.alias("place"))
     least = F.min(F.when(F.col("gram").isNotNull(), F.struct("gram", "place"))).over(near)
-    return grams.select(least.alias("least")).where("least is not null").select("least.*").distinct()
+    found = grams.select(least.alias("least")).where("least is not null").select("least.*").distinct()
+    return found.withColumn("previous", F.lag("place.seq").over(Window.partitionBy("place.key", "gram").orderBy("place.seq")))
 
 
 def _equal_runs(mine: Column, theirs: Column, shift: Column, seeds: Column) -> Column:
@@ -58,11 +63,13 @@ def repeated_lines(docs: DataFrame, gram_words: int = GRAM_WORDS) -> DataFrame:
     """``key, repeated``: for each document that repeats an earlier passage, the numbers of those lines, from 0."""
     lines = materialize(_line_table(docs), "document-lines")
     found = materialize(_fingerprints(lines, gram_words), "line-fingerprints")
-    origins = (found.groupBy("gram").agg(F.min("place").alias("origin"), F.max("place").alias("last"))
+    firsts = found.where("previous is null")
+    origins = (firsts.groupBy("gram").agg(F.min("place").alias("origin"), F.max("place").alias("last"))
                .where("origin != last").drop("last"))
-    later = (join_in_slices(found, origins, "gram", ["place"]).where("place != origin")
-             .select("place.key", F.col("origin.key").alias("origin_key"), F.col("place.seq").alias("seed"),
-                     (F.col("place.seq") - F.col("origin.seq")).alias("shift")))
+    match = lambda origin_key, origin_seq: ["place.key", F.col(origin_key).alias("origin_key"), F.col("place.seq").alias("seed"),
+                                            (F.col("place.seq") - F.col(origin_seq)).alias("shift")]
+    later = (join_in_slices(firsts, origins, "gram", ["place"]).where("place != origin").select(match("origin.key", "origin.seq"))
+             .unionByName(found.where("previous is not null").select(match("place.key", "previous"))))
     matches = later.groupBy("key", "origin_key", "shift").agg(F.collect_set("seed").alias("seeds"))
     texts = lines.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("seq", "hash", "line_no"))).alias("lines"))
     theirs = texts.select(F.col("key").alias("origin_key"), F.col("lines.hash").alias("theirs"))

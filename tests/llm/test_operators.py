@@ -195,3 +195,18 @@ def test_neighbours_agree_with_all_products(spark):
     assert len(hits) == 7 and np.mean(hits) >= 0.9
 
 
+
+
+@pytest.mark.parametrize("n", [1, 2, 300])
+def test_short_texts_alone_get_scores(spark, n):
+    rows = [(i, ["one", None, ""][i % 3]) for i in range(n)]
+    got = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") != 1, subwords.read_tokenizer()).collect()
+    assert sorted(r.doc_id for r in got) == list(range(n))
+    for r in got:
+        assert r.n_tokens == r.n_known == (2 if r.doc_id % 3 == 0 else 1) and r.score < 0 and r.base_score < 0
+
+
+def test_one_of_very_many_equal_lines_stays(spark):
+    rows = [(1, "the same few words\n" * 100_000), (2, "first\n" + "the same few words\n" * 30 + "last")]
+    got = {r.doc_id: (r.text.strip(), r.lines_cut) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: ("the same few words", 99_999), 2: ("first\nlast", 30)}
