@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from civiclean.llm.subwords import byte_letters
 from civiclean.llm.text import read
 from civiclean.session import materialize
 
@@ -45,13 +46,6 @@ FIELDS = ("doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_
           "a array<int>, b array<int>, links array<int>")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The letter that stands for each byte in a byte-level vocabulary: itself if it can be seen, else one from U+0100 on."""
-    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = [byte for byte in range(256) if byte not in seen]
-    return {chr(byte): byte for byte in seen} | {chr(0x100 + i): byte for i, byte in enumerate(hidden)}
-
-
 @dataclass
 class TokenizerPair:
     """Both tokenizers with the bytes of every token, its length, and its id as text followed by either separator."""
@@ -79,7 +73,7 @@ class TokenizerPair:
 @lru_cache(1)
 def read_tokenizers(vocabulary: str, model: bytes) -> TokenizerPair:
     """The tokenizers of a byte-level vocabulary, whose ids must follow the order of its merges, and a sentencepiece model."""
-    definition, letters = json.loads(vocabulary), _byte_letters()
+    definition, letters = json.loads(vocabulary), byte_letters()
     special = {token["id"] for token in definition["added_tokens"]}
     tokens = sorted((i, token) for token, i in definition["model"]["vocab"].items() if i not in special)
     merged = ["".join(merge if isinstance(merge, list) else merge.split(" ")) for merge in definition["model"]["merges"]]

@@ -8,6 +8,7 @@ from array import array
 from functools import lru_cache
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -16,15 +17,38 @@ MAX_PIECES = 1 << 17
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 # The tokenizer cuts words of these characters between letters, digits and the rest. Apostrophes and ``<`` have rules of their own.
 PLAIN = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿ]*")
+# Ends a word where the vocabulary marks ends; letters never hold this character.
+WORD_END, END_MARK = "\x01", "</w>"
 PIECE = re.compile(f"[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte behind each letter of a byte-level vocabulary: bytes that can be seen stand for themselves, others for U+0100 on."""
+    seen = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    hidden = [byte for byte in range(256) if byte not in seen]
+    return {chr(byte): byte for byte in seen} | {chr(0x100 + i): byte for i, byte in enumerate(hidden)}
+
+
 def read_tokenizer(path: str | None = None) -> str:
     """The definition of a tokenizer, to send to tasks; by default that of ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as file:
         return file.read()
 
 
+def _letter_encoding(tokenizer: Tokenizer) -> tiktoken.Encoding:
+    """The tokenizer's merges for words of letters alone, each followed by ``WORD_END``, which is several times as fast.
+
+    Ids must follow the order of the merges, with single bytes and single bytes that end a word before them.
+    """
+    byte_of = byte_letters()
+    tokens = {}
+    for token, i in tokenizer.get_vocab(with_added_tokens=False).items():
+        body = token.removesuffix(END_MARK)
+        if all(letter in byte_of for letter in body):
+            tokens[bytes(byte_of[letter] for letter in body) + (WORD_END.encode() if body != token else b"")] = i
+    return tiktoken.Encoding("letters", pat_str="(?s:.+)", mergeable_ranks=tokens, special_tokens={})
+
+
 class SubwordEncoder(dict):
     """Encodes texts with a tokenizer that never joins words across white space.
 
@@ -34,8 +58,7 @@ class SubwordEncoder(dict):
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
-        # Letters as the tokenizer's model spells them.
-        self.letters = str.maketrans({letter: self.tokenizer.pre_tokenizer.pre_tokenize_str(letter)[0][0] for letter in LETTERS})
+        self.letters = _letter_encoding(self.tokenizer)
         self.encode_piece = lru_cache(MAX_PIECES)(self._encode_piece)
         self._clear()
 
@@ -46,7 +69,7 @@ class SubwordEncoder(dict):
     def __missing__(self, word: bytes) -> int:
         text = word.decode()
         if word.isalpha():
-            self.ids.extend(self.encode_piece(text.lower()))
+            self.ids.extend(self.letters.encode_ordinary(text.lower() + WORD_END))
         elif PLAIN.fullmatch(text):
             for piece in PIECE.findall(text.lower()):
                 self.ids.extend(self.encode_piece(piece))
@@ -56,13 +79,13 @@ class SubwordEncoder(dict):
         self[word] = place = len(self.ends) - 2
         return place
 
-    def _encode_piece(self, piece: str) -> array:
+    def _encode_piece(self, piece: str) -> list[int]:
         if piece.isalpha():  # nothing to split or normalise
-            return array("I", [token.id for token in self.tokenizer.model.tokenize(piece.translate(self.letters))])
+            return self.letters.encode_ordinary(piece + WORD_END)
         return self._encode_any(piece)
 
-    def _encode_any(self, text: str) -> array:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids)
+    def _encode_any(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of a text without special tokens added; none for a null text."""

@@ -10,6 +10,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from civiclean.llm import alignment
+from civiclean.llm.subwords import byte_letters
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 VOCABULARY = open(os.path.join(FOLDER, alignment.BYTE_TOKENIZER), encoding="utf-8").read()
@@ -31,7 +32,7 @@ def plain(text, byte_level, pieces):
     """Token counts, groups as text and linked id pairs; None for texts without tokens."""
     if not text:
         return None
-    letters = alignment._byte_letters()
+    letters = byte_letters()
     a = byte_level.encode(" " + text, add_special_tokens=False)
     b = pieces.encode(text)
     names = [pieces.id_to_piece(i) for i in b]
