@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from civiclean.llm.shingles import word_hashes
 from civiclean.llm.text import read
 
+# Texts scored at a time, which bounds memory.
+SCORED_TEXTS = 1000
 SAMPLE_DOCS = 6000
 # Fitting cuts long texts into stretches of this many lines; scoring never does.
 STRETCH = 64
@@ -168,7 +170,8 @@ def score_documents(docs: DataFrame, labels: DataFrame, threshold: float = 0.7)
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(document_scores(field, texts.tolist()))
+        parts = [document_scores(field, texts[i:i + SCORED_TEXTS].tolist()) for i in range(0, len(texts), SCORED_TEXTS)]
+        return pd.Series(np.concatenate([*parts, np.empty(0)]))
 
     return docs.withColumn("score", score("text")).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
