@@ -121,7 +121,7 @@ def pack_shard(texts: list[str | None], encoder: SubwordEncoder, index: ShardInd
 
     ``seed`` is the document that a window starts with. Windows of one seed are numbered from 0.
     """
-    ids = [np.append(encoder.encode(text), np.uint32(END_ID)) for text in texts]
+    ids = [np.append(ids, np.uint32(END_ID)) for ids, _ in encoder.encode_words(texts)]
     numbers = Counter()
     document, start = index.take_first(), 0
     while document is not None:

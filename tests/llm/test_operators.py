@@ -1,5 +1,6 @@
 """The text and vector operators on small rows that hold nulls, empty and repeated texts, and clashing column names."""
 
+import random
 import re
 from collections import Counter
 
@@ -210,3 +211,14 @@ def test_one_of_very_many_equal_lines_stays(spark):
     rows = [(1, "the same few words\n" * 100_000), (2, "first\n" + "the same few words\n" * 30 + "last")]
     got = {r.doc_id: (r.text.strip(), r.lines_cut) for r in line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: ("the same few words", 99_999), 2: ("first\nlast", 30)}
+
+
+def test_subwords_equal_the_tokenizers():
+    rng = random.Random(2)
+    texts = [None, "", " \n", "<|endoftext|> a <|ENDOFTEXT|>", "don't É 漢字 x\x01y \x7f", "-" * 200, "A1b22, (c)...!"]
+    texts += ["".join(chr(rng.randint(32, 126)) for _ in range(rng.randint(1, 30))) for _ in range(2000)]
+    encoder = subwords.SubwordEncoder(subwords.read_tokenizer())
+    for _ in range(2):  # the second time all words are known
+        for text, (ids, lengths) in zip(texts, encoder.encode_words(texts), strict=True):
+            assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert lengths.sum() == len(ids) and len(lengths) == len((text or "").encode().split())
