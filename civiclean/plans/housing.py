@@ -24,6 +24,7 @@ from civiclean.sinks.files import csv_line
 from civiclean.sources.landing import housing_lines
 
 P = HOUSING
+REPORTS = ("nulls", "dates", "missing_coords", "statuses")
 
 
 # ---- composable steps -------------------------------------------------------
@@ -33,9 +34,14 @@ def repaired(lines: DataFrame) -> DataFrame:
     return repair_quotes(lines.select("line_id", "file_name", "line"))
 
 
+def data_lines(lines: DataFrame) -> DataFrame:
+    """The lines that get a number: ``line_id, line``, repaired."""
+    return repaired(lines).select("line_id", "line")
+
+
 def indexed(lines: DataFrame) -> DataFrame:
     """Repaired lines numbered 1..N in line_id order: ``INDEX, line``."""
-    return dense_index(repaired(lines).select("line_id", "line"), "line_id").select("INDEX", "line")
+    return dense_index(data_lines(lines), "line_id").select("INDEX", "line")
 
 
 def fields_unindexed(lines: DataFrame) -> DataFrame:
@@ -60,14 +66,9 @@ def status_values_of(fields: DataFrame) -> DataFrame:
     return prof.distinct_values(fields, 29, 30)
 
 
-def profile_of(fields: DataFrame) -> dict[str, DataFrame]:
-    """The four housing reports from split, indexed lines."""
-    return {
-        "nulls": rep.nulls_report(null_counts_of(fields)),
-        "dates": rep.dates_report(date_range_of(fields)),
-        "missing_coords": rep.coords_report(missing_coordinates_of(fields)),
-        "statuses": rep.statuses_report(status_values_of(fields)),
-    }
+def profile_of(fields: DataFrame) -> DataFrame:
+    """The housing ``REPORTS`` from split, indexed lines, as one long table."""
+    return rep.profile_reports(fields, P, F.col("n_trimmed") >= P.date_min_fields, status_pos=29)
 
 
 def cleaned_of(fields: DataFrame) -> DataFrame:
@@ -135,7 +136,7 @@ def housing_status_values(spark: SparkSession, root: str) -> DataFrame:
 def profile_housing(spark: SparkSession, root: str) -> DataFrame:
     """All four housing reports as one long table."""
     fields = with_fields(prepare_housing(spark, root), quoted=False)
-    return rep.union_reports(*profile_of(fields).values())
+    return profile_of(fields)
 
 
 def housing_status_severity(spark: SparkSession, root: str) -> DataFrame:

@@ -17,7 +17,8 @@ from civiclean.plans import housing as H
 from civiclean.plans import landing as L
 from civiclean.plans import shooting as S
 from civiclean.plans.history import update_violation_tables
-from civiclean.plans.reports import union_reports, write_reports
+from civiclean.plans.reports import write_reports
+from civiclean.session import materialize
 from civiclean.sinks.files import write_lines, write_single_file
 from civiclean.sources.landing import export_files, housing_lines
 
@@ -46,13 +47,13 @@ def write_indexed_shooting(spark: SparkSession, root: str, out_dir: str) -> None
 def write_housing_profile(spark: SparkSession, root: str, out_dir: str) -> None:
     """The four housing reports as key/value folders ``<out_dir>/report=<name>``."""
     fields = with_fields(H.prepare_housing(spark, root), quoted=False)
-    write_reports(union_reports(*H.profile_of(fields).values()), out_dir)
+    write_reports(materialize(H.profile_of(fields), "housing-reports"), out_dir, H.REPORTS)
 
 
 def write_shooting_profile(spark: SparkSession, root: str, out_dir: str) -> None:
     """The three shooting reports as key/value folders ``<out_dir>/report=<name>``."""
     fields = with_fields(S.index_shooting_lines(spark, root), quoted=True)
-    write_reports(union_reports(*S.profile_of(fields).values()), out_dir)
+    write_reports(materialize(S.profile_of(fields), "shooting-reports"), out_dir, S.REPORTS)
 
 
 def write_cleaned_housing(spark: SparkSession, root: str, out_dir: str) -> None:

@@ -7,7 +7,7 @@ split at commas outside quotes (see :func:`civiclean.functions.text.quoted_split
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from civiclean.functions.codes import murder_flag
@@ -24,6 +24,7 @@ from civiclean.sinks.files import csv_line
 from civiclean.sources.landing import shooting_lines
 
 P = SHOOTING
+REPORTS = ("dates", "nulls", "missing_coords")
 DATE_HEADER = "OCCUR_DATE"
 
 
@@ -48,10 +49,13 @@ def null_counts_of(fields: DataFrame) -> DataFrame:
     return prof.null_counts(fields, P.width)
 
 
+def is_dated() -> Column:
+    """Whether a row's date field exists (trailing empties dropped) and is not a header."""
+    return (F.col("n_trimmed") >= P.date_min_fields) & (field(F.col("fields"), P.date_pos) != F.lit(DATE_HEADER))
+
+
 def dated_rows(fields: DataFrame) -> DataFrame:
-    """Rows whose date field exists (trailing empties dropped) and is not a header."""
-    date = field(F.col("fields"), P.date_pos)
-    return fields.where((F.col("n_trimmed") >= P.date_min_fields) & (date != F.lit(DATE_HEADER)))
+    return fields.where(is_dated())
 
 
 def date_range_of(fields: DataFrame) -> DataFrame:
@@ -62,13 +66,9 @@ def missing_coordinates_of(fields: DataFrame) -> DataFrame:
     return prof.missing_coordinates(fields, P.lat_pos, P.lon_pos, P.coords_max_fields, P.coords_tokens)
 
 
-def profile_of(fields: DataFrame) -> dict[str, DataFrame]:
-    """The three shooting reports from split, indexed lines."""
-    return {
-        "dates": rep.dates_report(date_range_of(fields)),
-        "nulls": rep.nulls_report(null_counts_of(fields)),
-        "missing_coords": rep.coords_report(missing_coordinates_of(fields)),
-    }
+def profile_of(fields: DataFrame) -> DataFrame:
+    """The shooting ``REPORTS`` from split, indexed lines, as one long table."""
+    return rep.profile_reports(fields, P, is_dated())
 
 
 def cleaned_of(fields: DataFrame, with_order_text: bool = False) -> DataFrame:
@@ -112,7 +112,7 @@ def shooting_missing_coordinates(spark: SparkSession, root: str) -> DataFrame:
 def profile_shooting(spark: SparkSession, root: str) -> DataFrame:
     """All three shooting reports as one long table."""
     fields = with_fields(index_shooting_lines(spark, root), quoted=True)
-    return rep.union_reports(*profile_of(fields).values())
+    return profile_of(fields)
 
 
 def clean_shooting(spark: SparkSession, root: str) -> DataFrame:

@@ -43,9 +43,8 @@ def run_stage(spark: SparkSession, stage: str, path: str, out_dir: str, indexed:
     quoted = export.P.quoted
     fields = read_indexed(spark, path, quoted) if indexed else with_fields(export.indexed(text_line_table(spark, path)), quoted)
     if stage in PROFILES:
-        parts = export.profile_of(fields)
-        reports = materialize(union_reports(*parts.values()), f"{stage}-reports")
-        write_reports(reports, out_dir, parts)
+        reports = materialize(export.profile_of(fields), f"{stage}-reports")
+        write_reports(reports, out_dir, export.REPORTS)
         return reports
     cleaned = S.cleaned_of(fields, with_order_text=True) if export is S else H.cleaned_of(fields)
     lines = materialize(export.csv_lines_of(cleaned), f"{stage}-lines")

@@ -3,6 +3,7 @@
 import os
 
 from civiclean.__main__ import main
+from civiclean.operators.fields import with_fields
 from civiclean.plans import housing, outputs, shooting, stages
 from civiclean.plans.reports import write_reports
 
@@ -53,3 +54,13 @@ def test_housing_stage_cleans_raw_files(spark, sf0001, tmp_path):
     raw.select("line").write.option("lineSep", "\n").text(str(tmp_path / "raw"))
     got = stages.run_stage(spark, "clean_house", str(tmp_path / "raw"), str(tmp_path / "out"), indexed=False).collect()
     assert [tuple(r) for r in got] == [("cleaned", "n_rows", str(housing.clean_housing(spark, sf0001).count()))]
+
+
+def test_profile_of_no_lines_and_of_a_repeated_number(spark):
+    empty = spark.createDataFrame([], "INDEX long, line string")
+    dates = [("dates", "FirstDate", None), ("dates", "LastDate", None)]
+    assert sorted(map(tuple, housing.profile_of(with_fields(empty, quoted=False)).collect())) == dates
+    short = spark.createDataFrame([(7, "a,b"), (7, "a,b")], "INDEX long, line string")
+    found = [tuple(r) for r in shooting.profile_of(with_fields(short, quoted=True)).collect()]
+    assert found.count(("missing_coords", "MissingCoordinatesRow", "7")) == 2
+    assert ("nulls", "Column3", "2") in found and ("nulls", "Column2", "2") not in found
