@@ -27,6 +27,8 @@ from civiclean.llm.text import read, with_position
 WINDOW = 2048
 END_ID = 1
 SHARD_BYTES = 8 << 20
+# What a row counts besides its text, so that a shard can't hold too many short texts.
+ROW_BYTES = 256
 CELLS = 1 << 17
 # Bits of a window's number that count the windows of one seed; a text can't fill more.
 SEED_BITS = 20
@@ -149,11 +151,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW, shard_
     ``tokenizer`` is a definition as ``read_tokenizer`` gives it. A document's tokens are its subword ids and an end
     token; null and empty texts have the end token alone. ``ids`` holds a piece's ids as little-endian 32-bit numbers,
     ``start`` its place in the document, ``offset`` its place in the window ``sequence_id``. Windows in the order of their
-    numbers start with documents in the order in which ``docs`` was written. A shard, of about ``shard_bytes`` of text, ends
+    numbers start with documents in the order in which ``docs`` was written. A shard, of about ``shard_bytes`` of text and ``ROW_BYTES`` a row, ends
     with shorter windows whose sizes are powers of two, as do copies that nothing else is left to go with. The window size
     must be a power of two as well.
     """
-    size = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length("text"))).first()
+    size = docs.agg(F.count(F.lit(1)), F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES)).first()
     n_docs, n_shards = size[0], ceil((size[1] or 1) / shard_bytes)
     cells = docs.select("text").mapInPandas(_cell_counts, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
     held = np.zeros(CELLS + 1)

@@ -19,21 +19,23 @@ from civiclean.llm.text import document_key, read
 from civiclean.session import materialize
 
 BUCKET_BYTES = 32 << 20
+# What a row counts besides its text, so that null and empty texts fill buckets too.
+ROW_BYTES = 64
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES) -> DataFrame:
     """All rows of ``docs`` with ``shard`` (int, from 0) and ``slot`` (long, from 0 in each shard).
 
     ``docs`` needs ``doc_id`` and ``text``; columns named ``shard`` or ``slot`` are replaced, others are kept.
-    A task holds one bucket of about ``bucket_bytes`` of text. The order depends only on the rows, the seed and the
-    bucket size. Null ids and texts count as values. An empty table gives an empty table.
+    A task holds one bucket of about ``bucket_bytes`` of text and ``ROW_BYTES`` a row. The order depends only on the
+    rows, the seed and the bucket size. Null ids and texts count as values. An empty table gives an empty table.
     """
-    size = F.coalesce(F.octet_length("text"), F.lit(0)) + 1
+    size = F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES
     n_buckets = ceil((docs.agg(F.sum(size)).first()[0] or 1) / bucket_bytes)
     kept = [c for c in docs.columns if c not in ("shard", "slot")]
     row = F.struct(document_key(seed).alias("key"), F.struct(*kept).alias("doc"))
-    buckets = (docs.select(F.pmod(document_key(seed + 1), F.lit(n_buckets)).alias("bucket"), row.alias("row"))
-               .repartition(n_buckets, "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
+    buckets = (docs.select(F.pmod(document_key(seed + 1), F.lit(n_buckets)).cast("int").alias("bucket"), row.alias("row"))
+               .repartitionById(n_buckets, "bucket").groupBy("bucket").agg(F.sort_array(F.collect_list("row")).alias("rows"))
                .sortWithinPartitions("bucket"))
     shuffled = materialize(buckets.select("bucket", F.posexplode(F.shuffle("rows", seed)).alias("place", "row"))
                            .select("bucket", "place", "row.doc"), "shuffled-documents")

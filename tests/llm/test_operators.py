@@ -222,3 +222,14 @@ def test_subwords_equal_the_tokenizers():
         for text, (ids, lengths) in zip(texts, encoder.encode_words(texts), strict=True):
             assert ids.tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids
             assert lengths.sum() == len(ids) and len(lengths) == len((text or "").encode().split())
+
+
+def test_rows_without_text_are_spread_over_shards_and_buckets(spark):
+    rows = spark.range(3000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 2 == 0, "").alias("text"))
+    pieces = packing.pack_documents(rows, subwords.read_tokenizer(), window=64, shard_bytes=100 * packing.ROW_BYTES)
+    windows = [r["count"] for r in pieces.groupBy("sequence_id").count().collect()]
+    # One shard would end with three shorter windows, and each of many shards ends with some.
+    assert sum(windows) == 3000 and sum(n < 64 for n in windows) > 10
+    sharded = sharding.shuffle_into_shards(rows, 3, bucket_bytes=100 * sharding.ROW_BYTES)
+    slots = sharded.groupBy("shard").agg(F.count_distinct("slot").alias("n"), F.max("slot").alias("last")).collect()
+    assert sorted((r.shard, r.n, r.last) for r in slots) == [(0, 1000, 999), (1, 1000, 999), (2, 1000, 999)]
