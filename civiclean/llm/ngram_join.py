@@ -8,10 +8,9 @@ threshold asks for. Three steps keep the product small without losing a link:
 1. Documents with equal n-gram sets become one row.
 2. Two linked rows differ in a bounded number of columns, which follows from
    their sizes. The columns are dealt into a quarter more groups than that, so
-   linked rows agree in many whole groups. A row that agrees with others in fewer
-   groups than that has no links. This sets aside documents that only share a
-   passage. The other rows meet in families wherever they agree in a group, and
-   rows of different families can't be linked.
+   linked rows agree in many whole groups. Rows that agree in so many meet in
+   families, and rows of different families can't be linked. Documents that only
+   share a passage agree in fewer, so families don't run together as tables grow.
 3. The product is computed within families, in blocks of bounded size. Columns
    are taken in strips, and overlap counts accumulate. A block returns its links
    as a forest, one link fewer than it has rows, never all pairs.
@@ -39,6 +38,8 @@ BAND = 1.5
 BLOCK_ROWS = 2048
 BLOCK_COLUMNS = 4_000_000
 STRIP = 2048
+# Signatures of at most so many rows are compared pair by pair.
+FEW_ROWS = 16
 
 
 def _signatures(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -141,6 +142,8 @@ def _block_links(block: pd.DataFrame, percent: int) -> pd.DataFrame:
 def _families(rows: DataFrame) -> DataFrame:
     """``set_key, family`` of rows that can have links.
 
+    Two rows join if they have as many signatures in common as linked rows must. Pairs are counted for signatures of few
+    rows only. A frequent one counts as common to all its rows, and ties them together if they have enough frequent ones.
     A set has many signatures, so even one that every set has is a small part of all and no task gets too many rows.
     """
     same = Window.partitionBy("signature")
@@ -148,10 +151,22 @@ def _families(rows: DataFrame) -> DataFrame:
         {"least": F.min("set_key").over(same), "most": F.max("set_key").over(same)})
     shared = materialize(signed.where("least != most").select("set_key", "needed", "signature").distinct(), "shared-signatures")
     able = shared.groupBy("set_key").agg(F.count(F.lit(1)).alias("n"), F.first("needed").alias("needed")).where("n >= needed").select("set_key")
-    tied = shared.join(able, "set_key").select("signature", F.col("set_key").alias("a"),
-                                               F.lag("set_key").over(same.orderBy("set_key")).alias("b")).where("a != b")
-    families = components_of_links(tied.select("a", "b"))
+    held = materialize(shared.join(able, "set_key").withColumn("frequent", F.count(F.lit(1)).over(same) > FEW_ROWS), "held-signatures")
     discard(shared)
+    frequent = held.where("frequent")
+    n_frequent = materialize(frequent.groupBy("set_key").agg(F.count(F.lit(1)).alias("n_frequent"), F.first("needed").alias("needed")), "frequent-signatures")
+
+    members = held.where("not frequent").groupBy("signature").agg(F.collect_list(F.struct("set_key", "needed")).alias("members"))
+    pairs = (members.select(F.explode("members").alias("a"), "members").select("a", F.explode("members").alias("b")).where("a.set_key < b.set_key")
+             .groupBy(F.col("a.set_key").alias("a"), F.col("b.set_key").alias("b"))
+             .agg(F.count(F.lit(1)).alias("n"), F.first(F.greatest("a.needed", "b.needed")).alias("needed")))
+    for name in ("a", "b"):
+        pairs = pairs.join(n_frequent.select(F.col("set_key").alias(name), F.col("n_frequent").alias(f"{name}_more")), name, "left")
+    close = pairs.where("n + least(coalesce(a_more, 0), coalesce(b_more, 0)) >= needed").select("a", "b")
+    tied = frequent.join(n_frequent.where("n_frequent >= needed").select("set_key"), "set_key").select(
+        F.col("set_key").alias("a"), F.lag("set_key").over(same.orderBy("set_key")).alias("b")).where("b is not null")
+    families = components_of_links(close.union(tied))
+    discard(held, n_frequent)
     return families.select(F.col("node").alias("set_key"), F.col("component").alias("family"))
 
 

@@ -97,6 +97,16 @@ def test_linked_short_sets_share_enough_signatures(percent):
             assert len(np.intersect1d(a, b)) >= max(a_needs, b_needs)
 
 
+def test_families_need_common_signatures_in_pairs(spark):
+    # Each of rows 1 to 40 has one signature in common with the row before and one with the row after; 50 and 51 have two.
+    chain = [(i, 2, [i, i + 1]) for i in range(1, 41)]
+    # A frequent signature alone ties nothing either, two of them do.
+    often = [(i, 2, [900, 2 * i, 2 * i + 1]) for i in range(100, 130)] + [(i, 2, [901, 902]) for i in range(200, 230)]
+    rows = spark.createDataFrame([*chain, *often, (50, 2, [800, 801]), (51, 2, [800, 801])], "set_key long, needed int, signatures array<long>")
+    got = {r.set_key: r.family for r in ngram_join._families(rows).collect()}
+    assert got == {50: 50, 51: 50} | {i: 200 for i in range(200, 230)}
+
+
 def test_language_model_samples_rows_without_an_id_like_others(spark, monkeypatch):
     class Drawn(Exception):
         pass
