@@ -20,7 +20,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
-from math import ceil
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -170,14 +170,26 @@ def _families(rows: DataFrame) -> DataFrame:
     return families.select(F.col("node").alias("set_key"), F.col("component").alias("family"))
 
 
-def _links(docs: DataFrame, rows: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
-    """``a, b``: links between the set keys of each family, enough to connect all that are connected."""
-    members = rows.groupBy("set_key").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles")).join(families, "set_key")
+def _with_parts(members: DataFrame) -> DataFrame:
+    """``members`` with the number of ``parts`` into which their family must be cut: 1 if it fits into a block."""
     sizes = members.groupBy("family").agg(F.count(F.lit(1)).alias("n_rows"), F.sum("n_shingles").alias("n_columns"))
     parts = sizes.select("family", F.when((F.col("n_rows") <= BLOCK_ROWS) & (F.col("n_columns") <= BLOCK_COLUMNS), 1).otherwise(
         F.ceil(2 * F.greatest(F.col("n_rows") / BLOCK_ROWS, F.col("n_columns") / BLOCK_COLUMNS))).cast("int").alias("parts"))
-    n_bins = ceil((sizes.agg(F.sum("n_columns")).first()[0] or 1) / BLOCK_COLUMNS) * 8
-    members = join_in_slices(members, parts, "family", ["set_key"]).drop("n_shingles")
+    return join_in_slices(members, parts, "family", ["set_key"])
+
+
+def _links(docs: DataFrame, rows: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
+    """``a, b``: links between the set keys of each family, enough to connect all that are connected."""
+    members = _with_parts(materialize(rows.groupBy("set_key").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
+                                      .join(families, "set_key"), "family-members"))
+    # Linked sets are of one level of size or of two next to each other, so large families are cut into such pairs of levels.
+    level = F.floor(F.log("n_shingles") / log(100.01 / percent))
+    large = F.col("parts") > 1
+    cut = members.select("set_key", "key", "n_shingles", F.explode(F.when(large, F.array(F.xxhash64("family", level), F.xxhash64("family", level + 1)))
+                                                                    .otherwise(F.array("family"))).alias("family"))
+    members = materialize(_with_parts(materialize(cut, "family-levels")), "family-parts")
+    n_bins = ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / BLOCK_COLUMNS) * 8
+    members = members.drop("n_shingles")
     texts = docs.select(document_key().alias("key"), "text").join(members, "key").drop("key")
     sets = texts.mapInPandas(lambda batches: _sets(batches, n), "set_key long, family long, parts int, grams binary")
     part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")

@@ -107,6 +107,14 @@ def test_families_need_common_signatures_in_pairs(spark):
     assert got == {50: 50, 51: 50} | {i: 200 for i in range(200, 230)}
 
 
+def test_large_families_keep_their_links_when_cut(spark, monkeypatch):
+    # Every text has one word more than the one before, so all are linked in one chain over many sizes.
+    words = [f"w{i}" for i in range(120)]
+    docs = spark.createDataFrame([(n, " ".join(words[:n])) for n in range(20, 121)], "doc_id long, text string")
+    monkeypatch.setattr(ngram_join, "BLOCK_ROWS", 8)
+    assert {r.component_id for r in ngram_join.similar_groups(docs, 4, 85).collect()} == {20}
+
+
 def test_language_model_samples_rows_without_an_id_like_others(spark, monkeypatch):
     class Drawn(Exception):
         pass
