@@ -5,6 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from civiclean.functions.text import is_blank
 from civiclean.plans import analysis as A
 from civiclean.plans import housing as H
 from civiclean.plans import landing as L
@@ -70,3 +71,9 @@ def test_verdicts_partition_the_lines(spark, root):
         assert v.count() == spark.read.parquet(os.path.join(root, f"{table}.parquet")).count()
         assert {r.verdict for r in v.select("verdict").distinct().collect()} <= {
             "header", "blank", "bad_quotes", "short", "long", "ok"}
+
+
+def test_blank_text_has_no_character_after_the_space(spark):
+    texts = ["", " ", "\t\x1f ", " a", "a ", "!", "\x7f", "é", "\r", "\x00x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", is_blank("t").alias("blank")).collect()
+    assert {r.t: r.blank for r in rows} == {t: all(c <= " " for c in t) for t in texts}
