@@ -40,6 +40,8 @@ BLOCK_COLUMNS = 4_000_000
 STRIP = 2048
 # Signatures of at most so many rows are compared pair by pair.
 FEW_ROWS = 16
+# Places in the bitmap that keeps texts without a family out of the shuffle; its size, 2 MB, doesn't depend on the tables.
+KEY_PLACES = 1 << 24
 
 
 def _signatures(grams: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
@@ -178,6 +180,20 @@ def _with_parts(members: DataFrame) -> DataFrame:
     return join_in_slices(members, parts, "family", ["set_key"])
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose document key may be a ``key`` of ``members``: all that are, and few others.
+
+    Few documents have near copies, so this leaves most texts where they are instead of sending them to a join.
+    """
+    place = lambda key: F.pmod(key, F.lit(KEY_PLACES))
+    bitmaps = members.select(place(F.col("key")).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits"))
+    at = F.bitmap_bit_position(place(document_key()))
+    byte = F.conv(F.hex(F.substring("_bits", F.shiftright(at, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = docs.withColumn("_bucket", F.bitmap_bucket_number(place(document_key()))).join(F.broadcast(bitmaps), "_bucket")
+    return marked.where(F.getbit(byte, at.bitwiseAND(F.lit(7)).cast("int")) == 1).select(docs.columns)
+
+
 def _links(docs: DataFrame, rows: DataFrame, families: DataFrame, n: int, percent: int) -> DataFrame:
     """``a, b``: links between the set keys of each family, enough to connect all that are connected."""
     members = _with_parts(materialize(rows.groupBy("set_key").agg(F.min("key").alias("key"), F.first("n_shingles").alias("n_shingles"))
@@ -190,7 +206,7 @@ def _links(docs: DataFrame, rows: DataFrame, families: DataFrame, n: int, percen
     members = materialize(_with_parts(materialize(cut, "family-levels")), "family-parts")
     n_bins = ceil((members.agg(F.sum("n_shingles")).first()[0] or 1) / BLOCK_COLUMNS) * 8
     members = members.drop("n_shingles")
-    texts = docs.select(document_key().alias("key"), "text").join(members, "key").drop("key")
+    texts = _likely_members(docs.select("doc_id", "text"), members).select(document_key().alias("key"), "text").join(members, "key").drop("key")
     sets = texts.mapInPandas(lambda batches: _sets(batches, n), "set_key long, family long, parts int, grams binary")
     part = F.pmod(F.xxhash64("set_key"), F.col("parts")).cast("int")
     placed = sets.withColumn("part", part).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))

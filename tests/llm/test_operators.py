@@ -115,6 +115,15 @@ def test_large_families_keep_their_links_when_cut(spark, monkeypatch):
     assert {r.component_id for r in ngram_join.similar_groups(docs, 4, 85).collect()} == {20}
 
 
+def test_only_texts_with_a_family_go_on_to_the_join(spark):
+    docs = spark.createDataFrame([(i if i % 7 else None, prose(i, 20)) for i in range(900)], "doc_id long, text string")
+    members = docs.where("doc_id % 9 = 0 or doc_id is null").select(ngram_join.document_key().alias("key"))
+    likely = ngram_join._likely_members(docs, members)
+    assert members.subtract(likely.select(ngram_join.document_key())).isEmpty()
+    assert members.count() <= likely.count() < members.count() + 5
+    assert ngram_join._likely_members(docs, members.limit(0)).isEmpty()
+
+
 def test_language_model_samples_rows_without_an_id_like_others(spark, monkeypatch):
     class Drawn(Exception):
         pass
