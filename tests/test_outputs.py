@@ -1,7 +1,10 @@
 import os
 
+import pandas as pd
+
 from civiclean.plans import outputs
 from civiclean.plans import violations as V
+from civiclean.sinks import files
 
 
 def _text(folder):
@@ -27,6 +30,17 @@ def test_writers_produce_their_outputs(spark, sf0001, tmp_path):
     assert spark.read.parquet(f"{out}/records/housing_records").count() > 0
 
 
+def test_a_single_file_is_put_in_order_without_a_sort_of_all_lines(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "PIECES_AT_ONCE", 3)
+    texts = [None if i == 7 else f"é{i}" * (i % 4) for i in range(1, 2346)]
+    lines = spark.createDataFrame([(i, text) for i, text in enumerate(texts, 1)][::-1], "line_no long, text string").repartition(5)
+    files.write_single_file(lines, str(tmp_path / "one"))
+    assert _text(tmp_path / "one") == "".join(f"{text or ''}\n" for text in texts)
+    assert len([p for p in os.listdir(tmp_path / "one") if p.startswith("part-")]) == 1
+    batches = (pd.DataFrame({"piece": [i], "text": [str(i)]}) for i in (4, 2, 9, 1, 3))
+    assert [v for part in files._in_order(batches) for v in part.value] == ["1", "2", "3", "4", "9"]
+
+
 def test_violation_state_merge_is_versioned_and_idempotent(spark, sf0001, tmp_path):
     table = str(tmp_path / "state")
     first = sorted(tuple(r) for r in outputs.merge_violation_state(spark, sf0001, table).collect())
