@@ -14,7 +14,8 @@ _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES[_IS_SPACE] = 0
 
 
-def _mixed(values: np.ndarray) -> np.ndarray:
+def mixed(values: np.ndarray) -> np.ndarray:
+    """Hashes of 64-bit numbers."""
     for _ in range(2):
         values = (values ^ (values >> np.uint64(32))) * _MIX
     return values ^ (values >> np.uint64(32))
@@ -29,7 +30,7 @@ def word_hashes(text: str | None) -> np.ndarray:
         return np.empty(0, np.uint64)
     # Byte values times powers of the base by place in the text. Dividing by the power at its start frees a word from its place.
     powers, inverses = _powers(max(16, len(data).bit_length()))
-    return _mixed(np.add.reduceat(_BYTE_VALUES[data] * powers[:len(data)], starts) * inverses[starts])
+    return mixed(np.add.reduceat(_BYTE_VALUES[data] * powers[:len(data)], starts) * inverses[starts])
 
 
 @lru_cache(4)
@@ -49,4 +50,4 @@ def shingle_set(text: str | None, n: int) -> np.ndarray:
     total = np.full(len(words) - width + 1, np.uint64(width))
     for i in range(width):
         total = total * _BASE + words[i:len(words) - width + 1 + i]
-    return np.unique(_mixed(total))
+    return np.unique(mixed(total))

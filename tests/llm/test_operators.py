@@ -1,5 +1,6 @@
 """The text and vector operators on small rows that hold nulls, empty and repeated texts, and clashing column names."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -124,19 +125,44 @@ def test_only_texts_with_a_family_go_on_to_the_join(spark):
     assert ngram_join._likely_members(docs, members.limit(0)).isEmpty()
 
 
-def test_language_model_samples_rows_without_an_id_like_others(spark, monkeypatch):
-    class Drawn(Exception):
-        pass
-
-    def train(ids, lengths, n_ids):
-        raise Drawn(len(lengths))
-
-    monkeypatch.setattr(language_model, "train", train)
-    monkeypatch.setattr(language_model, "SAMPLE_DOCS", 40)
-    table = spark.createDataFrame([(None, prose(i % 400, 20)) for i in range(800)], "doc_id long, text string")
-    with pytest.raises(Drawn) as drawn:
-        language_model.score_texts(table, F.lit(True), subwords.read_tokenizer())
-    assert 15 < drawn.value.args[0] < 80
+def test_language_model_samples_rows_without_an_id_like_others(spark):
+    texts = [prose(i % 400, 20) for i in range(800)]
+    table = spark.createDataFrame([(None, text) for text in texts], "doc_id long, text string")
+    got = language_model.score_texts(table, F.lit(True), subwords.read_tokenizer()).collect()
+    assert len(got) == 800 and {r.train_tokens for r in got} == {sum(len(text.split()) + 1 for text in texts)}
+    assert all(r.doc_id is None and r.n_known == r.n_tokens for r in got)
+
+
+def test_language_model_learns_pairs_of_words_from_every_training_text(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 20_000)
+    texts = {2**60 + i: prose(i, 12) for i in range(3000)} | {1: None, 2: "", 3: "NEVER seen before", None: prose(5, 12)}
+    learned = lambda i: i is None or i % 7 != 3
+    words = {i: ["<start>", *(text or "").lower().split(), "<end>"] for i, text in texts.items()}
+    counts, contexts = Counter(), Counter()
+    for i in filter(learned, words):
+        for at in range(1, len(words[i])):
+            for n in (0, 1):
+                counts[tuple(words[i][at - n:at + 1])] += 1
+                contexts[tuple(words[i][at - n:at])] += 1
+    known = sum(len(gram) == 1 for gram in counts)
+
+    def odds(gram):
+        if len(gram) == 1:
+            return (counts[gram] + 1) / (contexts[()] + known + 1)
+        weight = language_model.WORD_WEIGHT
+        return (counts[gram] + weight * odds(gram[1:])) / (contexts[gram[:-1]] + weight)
+
+    # All words that may follow, with one more for those never seen, share the whole probability.
+    vocabulary = [gram[0] for gram in counts if len(gram) == 1] + ["<new>"]
+    assert sum(odds(("<start>", word)) for word in vocabulary) == pytest.approx(1)
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.doc_id: r for r in language_model.score_texts(table, F.coalesce(F.col("doc_id") % 7 != 3, F.lit(True))).collect()}
+    assert got.keys() == texts.keys()
+    for i, r in got.items():
+        places = range(1, len(words[i]))
+        assert (r.n_tokens, r.n_known) == (len(places), sum(counts[words[i][at],] > 0 for at in places))
+        assert r.base_score == pytest.approx(sum(math.log10(odds((words[i][at],))) for at in places))
+        assert r.score == pytest.approx(sum(math.log10(odds(tuple(words[i][at - 1:at + 1]))) for at in places))
 
 
 def test_windows_hold_every_id_once(docs):
