@@ -20,6 +20,12 @@ def column_name(pos: Column) -> Column:
     return F.concat(F.lit("Column"), pos.cast("string"))
 
 
+def padded(fields: Column, width: int) -> Column:
+    """``fields`` with nulls up to ``width``, so that short rows have all positions."""
+    size = F.size(fields)
+    return F.when(size < width, F.concat(fields, F.array_repeat(F.lit(None).cast("string"), F.lit(width) - size))).otherwise(fields)
+
+
 def null_counts(df: DataFrame, width: int, fields_col: str = "fields", by: tuple[str, ...] = (),
                 include_zero: bool = False) -> DataFrame:
     """Missing values per position; short rows count as missing up to ``width``.
@@ -75,11 +81,9 @@ def distinct_values(df: DataFrame, pos: int, min_fields: int) -> DataFrame:
 
 def cells(df: DataFrame, positions: range, fields_col: str = "fields") -> DataFrame:
     """One row per line and position: ``pos`` and the present value or NULL."""
-    arr = F.col(fields_col)
-    pairs = F.transform(
-        F.array(*[F.lit(p) for p in positions]),
-        lambda i: F.struct(i.alias("pos"), F.when(~is_missing(F.get(arr, i)), F.get(arr, i)).alias("value")))
-    return df.select(F.inline(pairs))
+    every = df.select(F.posexplode(padded(F.col(fields_col), positions.stop)).alias("pos", "value"))
+    return every.where(F.col("pos").between(positions.start, positions.stop - 1)).select(
+        "pos", F.when(~is_missing("value"), F.col("value")).alias("value"))
 
 
 def value_counts(df: DataFrame, positions: range, fields_col: str = "fields") -> DataFrame:
