@@ -107,15 +107,13 @@ def housing_column_profile(spark: SparkSession, root: str) -> DataFrame:
     Position 0 of a housing line is its row number, 1..N (the split ignores
     quotes, so it is always a field of its own): never missing, all
     distinct, from 1 to len(str(N)) characters long. Its row follows from
-    the line count, so the lines need no numbering here.
+    the count of the placeholders there, so the lines need no numbering here.
     """
-    fields = H.fields_unindexed(housing_lines(spark, root))
-    rest = prof.column_profile(fields, HOUSING.width).where(F.col("position") > 0)
-    n = fields.agg(F.count(F.lit(1)).alias("n"))
-    first = n.select(F.lit(0).alias("position"), F.col("n").alias("n_present"), F.lit(0).cast("long").alias("n_missing"),
-                     F.col("n").alias("n_distinct"), F.when(F.col("n") > 0, F.lit(1)).alias("min_len"),
-                     F.when(F.col("n") > 0, F.length(F.col("n").cast("string"))).alias("max_len"))
-    return first.unionByName(rest)
+    found = prof.column_profile(H.fields_unindexed(housing_lines(spark, root)), HOUSING.width)
+    n = F.col("n_present")
+    numbered = F.col("position") == 0
+    return found.withColumn("n_distinct", F.when(numbered, n).otherwise(F.col("n_distinct"))).withColumn(
+        "max_len", F.when(numbered & (n > 0), F.length(n.cast("string"))).otherwise(F.col("max_len")))
 
 
 def shooting_column_profile(spark: SparkSession, root: str) -> DataFrame:

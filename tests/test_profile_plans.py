@@ -21,3 +21,10 @@ def test_top_values_test_fields_in_generated_code(spark, root):
     assert "lambda" not in plan(analysis.top_values_per_column(spark, root))
     got = {(r.position, r.value) for r in analysis.top_values_per_column(spark, root).where("dataset = 'housing'").collect()}
     assert got == {(1, "1"), (1, "2"), (2, "a"), (2, "b")}
+
+
+def test_column_profile_reads_the_lines_once(spark, root):
+    table = analysis.housing_column_profile(spark, root)
+    assert plan(table).count("FileScan") == 1
+    got = {r.position: tuple(r)[1:] for r in table.collect()}
+    assert got[0] == (2, 0, 2, 1, 1) and got[2] == (2, 0, 2, 1, 1) and got[4] == got[41] == (0, 2, 0, None, None)
