@@ -35,18 +35,11 @@ def null_counts(df: DataFrame, width: int, fields_col: str = "fields", by: tuple
     position below ``width`` (and any seen beyond it). ``by`` adds grouping
     columns.
     """
-    arr = F.col(fields_col)
-    size = F.size(arr)
-    positions = F.sequence(F.lit(0), F.greatest(size, F.lit(width)) - 1)
+    cells = df.select(*by, F.posexplode(padded(F.col(fields_col), width)).alias("pos", "value"))
     if include_zero:
-        flags = F.transform(positions, lambda i: F.struct(
-            i.alias("pos"), ((i >= size) | is_missing(F.get(arr, i))).cast("long").alias("m")))
-        cells = df.select(*by, F.inline(flags))
-        counts = cells.groupBy(*by, "pos").agg(F.sum("m").alias("n_missing"))
+        counts = cells.groupBy(*by, "pos").agg(F.count_if(is_missing("value")).alias("n_missing"))
     else:
-        missing = F.filter(positions, lambda i: (i >= size) | is_missing(F.get(arr, i)))
-        counts = (df.select(*by, F.explode(missing).alias("pos"))
-                  .groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("n_missing")))
+        counts = cells.where(is_missing("value")).groupBy(*by, "pos").agg(F.count(F.lit(1)).alias("n_missing"))
     return counts.select(*by, column_name(F.col("pos")).alias("column_name"), "n_missing")
 
 

@@ -28,3 +28,10 @@ def test_column_profile_reads_the_lines_once(spark, root):
     assert plan(table).count("FileScan") == 1
     got = {r.position: tuple(r)[1:] for r in table.collect()}
     assert got[0] == (2, 0, 2, 1, 1) and got[2] == (2, 0, 2, 1, 1) and got[4] == got[41] == (0, 2, 0, None, None)
+
+
+def test_missing_shares_test_fields_in_generated_code(spark, root):
+    table = analysis.null_rate_column_selection(spark, root)
+    assert "lambda" not in plan(table)
+    got = {r.column_name: r.n_missing for r in table.where("dataset = 'housing'").collect()}
+    assert got["Column1"] == got["Column2"] == 0 and all(got[f"Column{i}"] == 2 for i in range(3, 42))
