@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from civiclean.plans import analysis
+from civiclean.plans import analysis, shooting
 from tables import line_rows, write_lines_table
 
 LONGEST_COMPILED = 8000
@@ -30,3 +30,7 @@ def longest_method(table) -> int:
 
 def test_daily_violations_run_compiled(spark, root):
     assert longest_method(analysis.daily_violation_anomalies(spark, root)) < LONGEST_COMPILED
+
+
+def test_shooting_rows_are_cleaned_compiled(spark, root):
+    assert longest_method(shooting.clean_shooting(spark, root)) < LONGEST_COMPILED
