@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from civiclean.llm.shingles import word_hashes
+from civiclean.llm.shingles import word_hashes_of
 from civiclean.llm.subwords import SubwordEncoder, read_tokenizer, shared_encoder
 from civiclean.llm.text import read, with_position
 
@@ -39,13 +39,19 @@ SATURATION, LENGTH_PART = 1.2, 0.75
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _cells(words: np.ndarray) -> np.ndarray:
+    """The cell of each word hash, its lowest bits."""
+    return (words & np.uint64(CELLS - 1)).astype(np.int64)
+
+
 def _cell_counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """In how many texts each cell of the hash table occurs; the cell ``CELLS`` has the number of words."""
-    counts = np.zeros(CELLS + 1, np.int64)
+    counts, last = np.zeros(CELLS + 1, np.int64), np.zeros(CELLS, np.int64)
     for batch in batches:
-        for text in batch.text:
-            words = word_hashes(text)
-            counts[np.unique(words % np.uint64(CELLS)).astype(np.int64)] += 1
+        for words in word_hashes_of(batch.text):
+            held, places = _cells(words), np.arange(len(words))
+            last[held] = places
+            counts[held[last[held] == places]] += 1  # each cell once
             counts[CELLS] += len(words)
     cells = np.flatnonzero(counts)
     yield pd.DataFrame({"cell": cells, "n": counts[cells]})
@@ -55,13 +61,13 @@ class ShardIndex:
     """An inverted index of the texts of one shard that hands out each document once."""
 
     def __init__(self, texts: list[str | None], doc_ids: list[int | None], rarity: np.ndarray, mean_words: float):
-        found = [np.unique(word_hashes(text), return_counts=True) for text in texts]
+        found = [np.unique(words, return_counts=True) for words in word_hashes_of(texts)]
         sizes = np.array([counts.sum() for _, counts in found])
         words = np.concatenate([words for words, _ in found])
         docs = np.repeat(np.arange(len(texts)), [len(words) for words, _ in found])
         counts = np.concatenate([counts for _, counts in found])
         norm = SATURATION * (1 - LENGTH_PART + LENGTH_PART * sizes[docs] / mean_words)
-        scores = rarity[(words % np.uint64(CELLS)).astype(np.int64)] * counts * (SATURATION + 1) / (counts + norm)
+        scores = rarity[_cells(words)] * counts * (SATURATION + 1) / (counts + norm)
         _, terms, held = np.unique(words, return_inverse=True, return_counts=True)
         shared = held[terms] > 1  # other words lead nowhere
         terms, docs, scores = terms[shared], docs[shared], scores[shared]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -12,6 +13,8 @@ _MIX = np.uint64(0xD6E8FEB86659FD93)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 _IS_SPACE = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
 _BYTE_VALUES[_IS_SPACE] = 0
+# Texts are hashed together up to about this many bytes.
+_TOGETHER = 1 << 15
 
 
 def mixed(values: np.ndarray) -> np.ndarray:
@@ -23,14 +26,43 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 def word_hashes(text: str | None) -> np.ndarray:
     """A hash for each word, in order. A-Z count as a-z; words are runs of anything but ASCII white space."""
-    data = np.frombuffer((text or "").encode("utf-8", "surrogatepass").lower(), np.uint8)
+    return _located_hashes(_folded(text))[1]
+
+
+def word_hashes_of(texts: Iterable[str | None]) -> Iterator[np.ndarray]:
+    """``word_hashes`` of each text. Short texts are hashed together, which takes fewer steps."""
+    parts, size = [], 0
+    for text in texts:
+        parts.append(_folded(text))
+        size += len(parts[-1]) + 1
+        if size >= _TOGETHER:
+            yield from _hashes_apart(parts)
+            parts, size = [], 0
+    yield from _hashes_apart(parts)
+
+
+def _hashes_apart(parts: list[bytes]) -> Iterator[np.ndarray]:
+    starts, hashes = _located_hashes(b" ".join(parts))
+    low = 0
+    for high in np.searchsorted(starts, np.cumsum([len(part) + 1 for part in parts])).tolist():
+        yield hashes[low:high]
+        low = high
+
+
+def _folded(text: str | None) -> bytes:
+    return (text or "").encode("utf-8", "surrogatepass").lower()
+
+
+def _located_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word starts, and its hash."""
+    data = np.frombuffer(text, np.uint8)
     space = np.concatenate([[True], _IS_SPACE[data], [True]])
     starts = np.flatnonzero(space[:-1] > space[1:])
     if not len(starts):
-        return np.empty(0, np.uint64)
+        return starts, np.empty(0, np.uint64)
     # Byte values times powers of the base by place in the text. Dividing by the power at its start frees a word from its place.
     powers, inverses = _powers(max(16, len(data).bit_length()))
-    return mixed(np.add.reduceat(_BYTE_VALUES[data] * powers[:len(data)], starts) * inverses[starts])
+    return starts, mixed(np.add.reduceat(_BYTE_VALUES[data] * powers[:len(data)], starts) * inverses[starts])
 
 
 @lru_cache(4)
